@@ -7,6 +7,7 @@ import pytest
 from tagwise.operators import candidates as K
 from tagwise.operators import corpus as C
 from tagwise.operators import selection as S
+from tagwise.plans import bayes as B
 from tagwise.plans import names as N
 from tagwise.plans import search as Q
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -50,3 +51,25 @@ def test_query_matches_reference_sql(spark, data_root, folder, name, job, sql):
     df = job(spark, base)
     cols = df.columns
     assert_same_rows(rows_of_spark(df, cols), rows_of_duck(duck(base), sql, cols))
+
+
+BAYES_CASES = [
+    ("naive_bayes_weights", B.naive_bayes_weights, B.NAIVE_BAYES_WEIGHTS_SQL),
+    ("training_accuracy", B.training_accuracy, B.TRAINING_ACCURACY_SQL),
+    ("class_counts", B.class_counts, B.CLASS_COUNTS_SQL),
+    ("roc_curve", B.roc_curve, B.ROC_CURVE_SQL),
+    ("area_under_roc", B.area_under_roc, B.AREA_UNDER_ROC_SQL),
+    ("misclassified_locations", B.misclassified_locations, B.MISCLASSIFIED_LOCATIONS_SQL),
+    ("naive_bayes_candidate_scores", B.naive_bayes_candidate_scores, B.NAIVE_BAYES_CANDIDATE_SCORES_SQL),
+    ("thresholded_predictions", B.thresholded_predictions, B.THRESHOLDED_PREDICTIONS_SQL),
+    ("extract_entities_naive_bayes", B.extract_entities_naive_bayes, B.EXTRACT_ENTITIES_NAIVE_BAYES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql", BAYES_CASES, ids=[c[0] for c in BAYES_CASES])
+def test_bayes_query_matches_reference_sql(spark, data_root, folder, name, job, sql):
+    base = f"{data_root}/{folder}"
+    df = job(spark, base)
+    cols = df.columns
+    assert_same_rows(rows_of_spark(df, cols), rows_of_duck(duck(base), sql, cols))
