@@ -67,8 +67,8 @@ def roc_curve(scored: DataFrame, score: str = "merchant_probability", weight: st
     totals = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
     p, n = float(totals["p"] or 0.0), float(totals["n"] or 0.0)
     cum = suffix_sums(counts, "threshold", ["pos", "neg"])
-    return cum.select("threshold", (F.col("neg_at_or_above") / F.lit(n)).alias("fpr"),
-                      (F.col("pos_at_or_above") / F.lit(p)).alias("tpr"))
+    return cum.select("threshold", F.try_divide(F.col("neg_at_or_above"), F.lit(n)).alias("fpr"),
+                      F.try_divide(F.col("pos_at_or_above"), F.lit(p)).alias("tpr"))
 
 
 def area_under_roc(scored: DataFrame, score: str = "merchant_probability", weight: str | None = "w",
@@ -83,4 +83,5 @@ def area_under_roc(scored: DataFrame, score: str = "merchant_probability", weigh
     cum = suffix_sums(counts, "threshold", ["pos", "neg"])
     agg = cum.agg(F.sum(F.col("neg") * (F.col("pos_at_or_above") - F.col("pos") / 2.0)).alias("a"),
                   F.sum("pos").alias("p"), F.sum("neg").alias("n"))
-    return agg.select((F.col("a") / (F.col("p") * F.col("n"))).alias("area_under_roc"))
+    # Undefined (null) when the rows hold only one class.
+    return agg.select(F.try_divide(F.col("a"), F.col("p") * F.col("n")).alias("area_under_roc"))

@@ -112,7 +112,8 @@ def extract_entities_to(spark: SparkSession, search_lines_path: str, model_path:
 _MODELS: dict[tuple[str, str], str] = {}
 
 
-def _tag(base_dir: str) -> str:
+def model_tag(base_dir: str) -> str:
+    """A short stable tag of an input folder, naming the models trained on it."""
     return hashlib.sha1(base_dir.encode()).hexdigest()[:10]
 
 
@@ -120,7 +121,7 @@ def served_model_path(spark: SparkSession, base_dir: str) -> str:
     """Path of the served model for a folder, training it on first use."""
     key = (base_dir, SERVED.name)
     if key not in _MODELS:
-        path = work_path(spark, "models", f"{SERVED.name}-{_tag(base_dir)}")
+        path = work_path(spark, "models", f"{SERVED.name}-{model_tag(base_dir)}")
         train_served_tagger(spark, table_path(base_dir, "place_lists"), table_path(base_dir, "deal_listings"),
                             path)
         _MODELS[key] = path
@@ -133,10 +134,10 @@ def served_model(spark: SparkSession, base_dir: str) -> PipelineModel:
 
 def train_served_tagger_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train the served tagger on a folder's tables, save it, and report accuracy per split."""
-    path = work_path(spark, "models", f"{SERVED.name}-{_tag(base_dir)}")
+    path = work_path(spark, "models", f"{SERVED.name}-{model_tag(base_dir)}")
     result = train_served_tagger(spark, table_path(base_dir, "place_lists"),
                                  table_path(base_dir, "deal_listings"), path,
-                                 work_path(spark, "tables", f"served-accuracy-{_tag(base_dir)}"))
+                                 work_path(spark, "tables", f"served-accuracy-{model_tag(base_dir)}"))
     _MODELS[(base_dir, SERVED.name)] = path
     return result
 
@@ -144,7 +145,7 @@ def train_served_tagger_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def extract_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """At most one location and one merchant for every search line, with the saved tagger."""
     return extract_entities_to(spark, table_path(base_dir, "search_lines"), served_model_path(spark, base_dir),
-                               work_path(spark, "tables", f"entities-{_tag(base_dir)}"))
+                               work_path(spark, "tables", f"entities-{model_tag(base_dir)}"))
 
 
 def _entity_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,7 +189,7 @@ def score_query_grams(spark: SparkSession, base_dir: str) -> DataFrame:
 def reload_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the served model again (overwriting), load it in a new session and score the search grams."""
     original = served_model(spark, base_dir)
-    path = work_path(spark, "models", f"served-reloaded-{_tag(base_dir)}")
+    path = work_path(spark, "models", f"served-reloaded-{model_tag(base_dir)}")
     original.write().overwrite().save(path)
     fresh = spark.newSession()
     return score_line_grams(fresh, base_dir, PipelineModel.load(path))
@@ -213,7 +214,7 @@ def _fit_on_served_split(spark: SparkSession, base_dir: str, recipe: Recipe) ->
         places, listings = load(spark, base_dir, "place_lists"), load(spark, base_dir, "deal_listings")
         rows = row_form(split_corpus(places, listings), recipe.rows)
         train = training_rows(rows)
-        path = work_path(spark, "models", f"{recipe.name}-{_tag(base_dir)}")
+        path = work_path(spark, "models", f"{recipe.name}-{model_tag(base_dir)}")
         try:
             fit_recipe(recipe, train, path)
         finally:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwise.session import is_file
 from tagwise.sources.tables import SCHEMAS
 
 _PARSE_OPTIONS = {"allowSingleQuotes": "true"}
@@ -35,4 +36,16 @@ def read_requests(spark: SparkSession, path: str, stream: bool = False,
     reader = spark.readStream.schema(SCHEMAS["entity_requests"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_source_path(spark, path))
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: a folder as it is, one file as a glob naming only that file.
+
+    A file stream source watches folders; a table kept as a single file is
+    turned into a one-name glob (``parent/{file}``) so it can be streamed too.
+    """
+    if not is_file(spark, path):
+        return path
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/{{{name}}}"
