@@ -23,13 +23,12 @@ from tagwise.operators.models import SEED, Recipe, build_pipeline, require_both_
 from tagwise.operators.sampling import STRATIFIED, THREE_WAY, assign_split, downsample
 from tagwise.plans.features import background_idf_model, clip_unit, location_and_merchant_lines
 from tagwise.plans.inputs import (
-    directory_merchants, listed_locations, load, wide_locations, wide_merchants)
+    LOCAL_LISTS, directory_merchants, listed_locations, load, wide_locations, wide_merchants)
 from tagwise.plans.names import wide_corpus
 from tagwise.plans.served import (
     SERVED, evaluate, fit_recipe, model_tag, row_form, split_corpus, training_rows)
 from tagwise.session import work_path
 
-LOCAL_LISTS = ("location", "locality", "mall")
 REPEATED_SEEDS = (35561, 67683, 24251, 99383)
 
 # The recipes compared side by side on the served split.
@@ -46,7 +45,7 @@ RECIPES = (
 )
 
 
-def _model_path(spark: SparkSession, base_dir: str, name: str) -> str:
+def model_path_for(spark: SparkSession, base_dir: str, name: str) -> str:
     return work_path(spark, "models", f"{name}-{model_tag(base_dir)}")
 
 
@@ -56,7 +55,7 @@ def token_rows(labelled: DataFrame) -> DataFrame:
                            *[c for c in ("split",) if c in labelled.columns])
 
 
-def _fit_split(recipe: Recipe, rows: DataFrame, path: str | None, seed: int = SEED) -> PipelineModel:
+def fit_split(recipe: Recipe, rows: DataFrame, path: str | None, seed: int = SEED) -> PipelineModel:
     train = rows.where(F.col("split") == "train").orderBy("category", "name").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
@@ -78,7 +77,7 @@ def compare_recipes(spark: SparkSession, base_dir: str) -> DataFrame:
     results = []
     try:
         for recipe in RECIPES:
-            model = fit_recipe(recipe, trains[recipe.rows], _model_path(spark, base_dir, "recipe-" + recipe.name))
+            model = fit_recipe(recipe, trains[recipe.rows], model_path_for(spark, base_dir, "recipe-" + recipe.name))
             acc = evaluate(model, rows[recipe.rows]).where(F.col("split") == "test").first()
             results.append((recipe.name, acc["rows"], acc["correct"], acc["accuracy"]))
     finally:
@@ -100,7 +99,7 @@ def repeated_holdout(spark: SparkSession, base_dir: str, seeds: tuple[int, ...]
     try:
         for seed in seeds:
             split = assign_split(rows, STRATIFIED, seed)
-            model = _fit_split(recipe, split, None)
+            model = fit_split(recipe, split, None)
             scored = score(model, split.where(F.col("split") == "test"), ["category"])
             acc = accuracy_by(scored.withColumn("split", F.lit("test")), "split", weight=None).first()
             results.append((seed, acc["rows"], acc["accuracy"]))
@@ -122,7 +121,7 @@ TREE = Recipe("tree", "tokens", (("tfidf", 10),), "dt", {"depth": 5, "bins": 32,
 
 def _fitted(spark: SparkSession, base_dir: str, recipe: Recipe) -> tuple[PipelineModel, DataFrame]:
     rows = _tfidf_corpus(spark, base_dir)
-    return _fit_split(recipe, rows, _model_path(spark, base_dir, recipe.name)), rows
+    return fit_split(recipe, rows, model_path_for(spark, base_dir, recipe.name)), rows
 
 
 def train_logistic_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,7 +162,7 @@ def decision_tree_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     model, _ = _fitted(spark, base_dir, TREE)
     tree = [s for s in model.stages if type(s).__name__ == "DecisionTreeClassificationModel"][0]
-    path = _model_path(spark, base_dir, "tree-nodes")
+    path = model_path_for(spark, base_dir, "tree-nodes")
     tree.write().overwrite().save(path)
     nodes = spark.read.parquet(path + "/data").select(
         F.col("id").alias("node_id"), "prediction", F.col("leftChild").alias("left"),
@@ -210,7 +209,7 @@ def _one_vs_rest(spark: SparkSession, base_dir: str) -> DataFrame:
     names = downsample(wide_corpus(spark, base_dir), {C.LOCATION: 0.12}, SEED)
     rows = assign_split(token_rows(C.with_tokens(names.withColumn("label", C.label_of(F.col("category"))))),
                         STRATIFIED, SEED)
-    model = _fit_split(ONE_VS_REST, rows, _model_path(spark, base_dir, ONE_VS_REST.name))
+    model = fit_split(ONE_VS_REST, rows, model_path_for(spark, base_dir, ONE_VS_REST.name))
     return score(model, rows, ["name", "category", "split"])
 
 
@@ -231,7 +230,7 @@ def train_boosted_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy per split of boosted trees on 10-bucket TF-IDF of all name sources, stratified 80/20."""
     names = wide_corpus(spark, base_dir).withColumn("label", C.label_of(F.col("category")))
     rows = assign_split(token_rows(C.with_tokens(names)), STRATIFIED, SEED)
-    model = _fit_split(BOOSTED_10, rows, _model_path(spark, base_dir, BOOSTED_10.name))
+    model = fit_split(BOOSTED_10, rows, model_path_for(spark, base_dir, BOOSTED_10.name))
     return accuracy_by(score(model, rows, ["split", "category"]), "split", weight=None)
 
 
@@ -243,7 +242,7 @@ def train_location_idf_tree(spark: SparkSession, base_dir: str) -> DataFrame:
         tree = DecisionTreeClassifier(featuresCol="tfidf", labelCol="label", seed=1).fit(
             idf.transform(htf.transform(lines)))
         model = PipelineModel(stages=[htf, idf, tree])
-        model.write().overwrite().save(_model_path(spark, base_dir, "location-idf-tree"))
+        model.write().overwrite().save(model_path_for(spark, base_dir, "location-idf-tree"))
         scored = model.transform(lines).select("category", C.category_of(F.col("prediction")).alias("prediction"))
         acc = accuracy_by(scored, "category", weight=None).collect()
     finally:
