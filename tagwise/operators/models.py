@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LogisticRegression, NaiveBayes, OneVsRest,
     RandomForestClassifier)
 from pyspark.ml.feature import (
-    CountVectorizer, HashingTF, IDF, IndexToString, VectorAssembler, Word2Vec)
+    CountVectorizer, HashingTF, IDF, IndexToString, SQLTransformer, VectorAssembler, Word2Vec)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,3 +136,12 @@ def gram_scorer(model: PipelineModel):
         scored = score(model, cands.withColumn("terms", F.array(F.col("gram"))), cands.columns)
         return scored.withColumnRenamed("prediction", "category").drop("merchant_probability")
     return scorer
+
+
+def sql_stage(df: DataFrame, statement: str) -> DataFrame:
+    """Derive columns with a SQL statement over ``__THIS__`` (the input), as a pipeline stage would.
+
+    ``SQLTransformer`` registers the input under a private view name per call,
+    so concurrent jobs never share a temporary view.
+    """
+    return SQLTransformer(statement=statement).transform(df)
