@@ -26,20 +26,27 @@ def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str,
 def suffix_sums(df: DataFrame, order_col: str, value_cols: list[str], buckets: int = 1024) -> DataFrame:
     """Add, for each row, the sums of ``value_cols`` over all rows with ``order_col`` >= its own.
 
-    ``order_col`` must lie in [0, 1]. Rows are cut into ``buckets`` ranges; a
-    running sum within each range (one window partition per range) is added
-    to the total of all higher ranges, taken from a table of at most
-    ``buckets`` rows. No step puts the whole table in one task.
+    Rows are cut into about ``buckets`` ranges of ``order_col`` whose bounds are
+    approximate quantiles, so every range holds about the same number of rows
+    however the values crowd together. A running sum within each range (one
+    window partition per range) is added to the total of all higher ranges,
+    taken from a table of at most ``buckets`` rows. Equal values always share
+    a range and count each other (a range frame), so a value repeated on many
+    rows should be aggregated to one row first; then no step puts more than
+    about 1/``buckets`` of the rows in one task.
     """
+    from pyspark.ml.feature import Bucketizer
     from pyspark.sql import Window
 
-    b = F.least(F.floor(F.col(order_col) * buckets), F.lit(buckets - 1)).cast("int")
-    with_b = df.withColumn("_bucket", b)
+    bounds = df.approxQuantile(order_col, [i / buckets for i in range(1, buckets)], 0.5 / buckets)
+    splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
+    with_b = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket",
+                        handleInvalid="keep").transform(df.withColumn(order_col, F.col(order_col).cast("double")))
     totals = with_b.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     higher = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(higher), F.lit(0.0)).alias(f"_o_{c}")
                                          for c in value_cols])
-    within = Window.partitionBy("_bucket").orderBy(F.col(order_col).desc()).rowsBetween(
+    within = Window.partitionBy("_bucket").orderBy(F.col(order_col).desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = with_b.select("*", *[F.sum(c).over(within).alias(f"_r_{c}") for c in value_cols])
     joined = running.join(F.broadcast(offsets), "_bucket")

@@ -3,7 +3,7 @@
 The selection jobs here score candidates with a deterministic md5-based
 stand-in instead of a model, so the policies and renderers can be checked on
 the whole search log without training; the model-backed versions live in
-:mod:`tagwise.plans.extraction`.
+:mod:`tagwise.plans.served`.
 """
 
 from __future__ import annotations
