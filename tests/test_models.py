@@ -105,3 +105,12 @@ def test_repeated_holdout_gives_one_row_per_seed(spark, mid):
     rows = L.repeated_holdout(spark, mid).collect()
     assert len(rows) == len(L.REPEATED_SEEDS)
     assert all(r["rows"] > 0 and 0.0 <= r["accuracy"] <= 1.0 for r in rows)
+
+
+def test_stratified_programs_report_every_program(spark, small):
+    from tagwise.plans.programs import PROGRAMS, compare_stratified_programs
+
+    rows = compare_stratified_programs(spark, small).collect()
+    assert [r["program"] for r in rows] == [p.recipe.name for p in PROGRAMS]
+    assert all(r["test_rows"] > 0 and 0 <= r["correct"] <= r["test_rows"] for r in rows)
+    assert all(0.0 <= r["accuracy"] <= 1.0 for r in rows)
