@@ -33,7 +33,7 @@ from tagwise.operators.models import gram_scorer
 from tagwise.operators.render import entities_json_column
 from tagwise.plans.bayes import bayes_scorer, fit_tagger
 from tagwise.plans.served import model_tag, served_model_path
-from tagwise.session import checkpoint_dir, work_path
+from tagwise.session import checkpoint_dir, path_exists, work_path
 from tagwise.sources.requests import read_requests, request_query
 from tagwise.sources.tables import table_path
 
@@ -74,6 +74,8 @@ def start_tagging_stream(spark: SparkSession, requests_path: str, scorer: Scorer
 
 def tagged_requests(spark: SparkSession, output_path: str) -> DataFrame:
     """The stream's result table: one row per request id over every batch written so far."""
+    if not path_exists(spark, output_path):
+        return spark.createDataFrame([], "request_id bigint, entities string")
     out = spark.read.parquet(output_path)
     return out.groupBy("request_id").agg(F.min("entities").alias("entities"))
 

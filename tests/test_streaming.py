@@ -79,3 +79,11 @@ def test_every_request_gets_an_array(setup):
         cats = [e["category"] for e in v]
         assert cats == sorted(cats) and len(set(cats)) == len(cats)
         assert all(0.5 <= e["probability"] <= 1.0 for e in v)
+
+
+def test_empty_inbox_gives_an_empty_table(setup):
+    spark, scorer, _, work, _ = setup
+    inbox = os.path.join(work, "empty-inbox")
+    os.makedirs(inbox)
+    result = run_to_end(spark, inbox, scorer, os.path.join(work, "empty-out"), os.path.join(work, "empty-ckpt"))
+    assert result.columns == ["request_id", "entities"] and result.count() == 0
