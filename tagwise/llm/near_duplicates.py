@@ -245,6 +245,14 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
             .select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **similarity) -> DataFrame:
+    """Keep the document with the smallest id of each group, and all that have no id."""
+    groups = near_duplicate_groups(docs, id_col=id_col, **similarity)
+    dropped = saved(groups.where("id <> component_id").select(F.col("id").alias(id_col)).distinct(), "near-duplicates")
+    listed = F.broadcast(dropped) if dropped.count() <= MAX_BROADCAST_IDS else dropped
+    return docs.join(listed, id_col, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: five-word shingles, similarity 0.8."""
     return near_duplicate_groups(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")

@@ -187,7 +187,8 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     Returns ``doc_id, start, n_words, other_id, first`` for each place: a word
     span, a document that shares it, and whether this is its first holder, the
-    one with the smallest id; what is not first can be cut. ``identity`` is the
+    one with the smallest id; what is not first can be cut. A first holder that
+    repeats itself may show a shorter span than ``min_words``. ``identity`` is the
     least share of equal words. A-Z count as a-z. Null ids and texts, and texts
     shorter than a passage, have none; repeats inside one document do not count;
     rows that share an id are one document whose texts should be equal.
@@ -254,7 +255,13 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
                .agg(F.min("other_start").alias("start"), F.max("other_end").alias("end"), F.min("id").alias("id"))
                .select(F.col("other").alias("doc_id"), "start", (F.col("end") - F.col("start")).alias("n_words"),
                        F.col("id").alias("other_id"), F.lit(True).alias("first")))
-    return later.union(holders)
+    # a text that repeats itself matches at one place only, so its own span is shorter than what others share with it
+    short = (spans.join(later.select(F.col("other_id").alias("other")).distinct(), "other", "left_semi")
+             .join(holders.select(F.col("doc_id").alias("other")), "other", "left_anti").groupBy("other")
+             .agg(F.min("other_start").alias("start"), F.max("other_end").alias("end"), F.min("id").alias("id"))
+             .select(F.col("other").alias("doc_id"), "start", (F.col("end") - F.col("start")).alias("n_words"),
+                     F.col("id").alias("other_id"), F.lit(True).alias("first")))
+    return later.union(holders).union(short)
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

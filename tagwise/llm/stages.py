@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.llm import near_duplicates, packing, quality_classifier
+from tagwise.llm import mixing, near_duplicates, packing, passages, quality_classifier
+from tagwise.llm.tables import saved
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,6 +27,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return near_duplicates.drop_near_duplicates(docs)
 
 
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut passages of 50 words or more that stand in an earlier document too."""
+    cut = passages.cut_passages(docs, saved(passages.repeated_passages(docs), "passages"))
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Take documents up to twice, so that sources come near their target weights."""
+    return mixing.repeat_by_mix(docs)
+
+
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
