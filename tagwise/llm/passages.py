@@ -105,8 +105,24 @@ def _best_chains(x: np.ndarray, y: np.ndarray, n: np.ndarray, gap_cost: float, m
     return list(chains.values())
 
 
-def _chain(matches: pa.Array, seed_words: int, window: int, min_words: int) -> pa.Array:
-    """Chains of one document with each document it shares seeds with."""
+def _long_regions(begin: np.ndarray, end: np.ndarray, slack: int, least: int) -> np.ndarray:
+    """Mark the spans that lie, with others near by, in a region of at least ``least`` words."""
+    order = np.argsort(begin, kind="stable")
+    reached = np.maximum.accumulate(end[order])
+    region = np.cumsum(np.append(True, begin[order][1:] > reached[:-1] + slack)) - 1
+    first = np.flatnonzero(np.append(True, np.diff(region) != 0))
+    length = reached[np.append(first[1:], len(region)) - 1] - begin[order][first]
+    marked = np.empty(len(begin), dtype=bool)
+    marked[order] = length[region] >= least
+    return marked
+
+
+def _chain(matches: pa.Array, seed_words: int, window: int, least: int) -> pa.Array:
+    """Chains of one document with each document it shares seeds with.
+
+    Only places where seeds cover ``least`` words are looked at, whichever
+    documents share them: a passage may change its first holder on the way.
+    """
     found = []
     reach = seed_words + window
     for own in matches:
@@ -117,13 +133,17 @@ def _chain(matches: pa.Array, seed_words: int, window: int, min_words: int) -> p
         cut = np.flatnonzero(np.append(True, (np.diff(other) != 0) | (np.diff(x - y) != 0) | (np.diff(x) > reach)))
         last = np.append(cut[1:], len(x)) - 1
         other, x, y, n = other[cut], x[cut], y[cut], x[last] - x[cut] + seed_words
+        wanted = _long_regions(x, x + n, window, least)
+        other, x, y, n = other[wanted], x[wanted], y[wanted], n[wanted]
         chains = []
+        if not len(x):
+            found.append(chains)
+            continue
         edges = np.flatnonzero(np.append(True, np.diff(other) != 0)).tolist() + [len(other)]
         for a, b in zip(edges[:-1], edges[1:]):
             for chain in _best_chains(x[a:b], y[a:b], n[a:b], 0.25, 2 * reach):
                 runs = [(int(x[a + i]), int(y[a + i]), int(n[a + i])) for i in chain]
-                if runs[-1][0] + runs[-1][2] - runs[0][0] + 2 * reach >= min_words:
-                    chains.append({"other": int(other[a]), "runs": [dict(zip("xyn", r)) for r in runs]})
+                chains.append({"other": int(other[a]), "runs": [dict(zip("xyn", r)) for r in runs]})
         found.append(chains)
     return pa.array(found, _CHAIN_ARROW)
 
@@ -199,7 +219,7 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     @F.arrow_udf(_CHAIN)
     def chain(matches: pa.Array) -> pa.Array:
-        return _chain(matches, seed_words, window, min(min_words, 2 * (seed_words + window)))
+        return _chain(matches, seed_words, window, max(seed_words, min_words - 2 * window))
 
     @F.arrow_udf("array<int>")
     def word_codes(texts: pa.Array) -> pa.Array:
