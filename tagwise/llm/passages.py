@@ -21,6 +21,7 @@ from tagwise.llm.tables import read_table, saved
 from tagwise.llm.words import as_signed, find_words, gram_hashes, text_slices
 
 MAX_BROADCAST_IDS = 1_000_000
+PIECE = 512
 _CHAIN = "array<struct<other: long, runs: array<struct<x: int, y: int, n: int>>>>"
 _CHAIN_ARROW = pa.list_(pa.struct([("other", pa.int64()), ("runs", pa.list_(pa.struct(
     [("x", pa.int32()), ("y", pa.int32()), ("n", pa.int32())])))]))
@@ -31,7 +32,11 @@ def _lists(values: pa.Array, starts: np.ndarray) -> pa.Array:
 
 
 def _winnowed(grams: np.ndarray, row_ptr: np.ndarray, window: int) -> np.ndarray:
-    """Mark the smallest hash of every window of a row; a row shorter than a window keeps all."""
+    """Mark the smallest hash of every window of a row; a row shorter than a window keeps all.
+
+    Where a text repeats itself, equal hashes follow each other closely; of those
+    one is kept for each window.
+    """
     count = np.diff(row_ptr)
     size = len(grams)
     chosen = np.repeat(count < window, count)
@@ -44,6 +49,11 @@ def _winnowed(grams: np.ndarray, row_ptr: np.ndarray, window: int) -> np.ndarray
     inside = np.arange(len(lowest)) + window <= last
     for place in range(window):
         chosen[place:place + len(lowest)] |= inside & (grams[place:place + len(lowest)] == lowest)
+    at = np.flatnonzero(chosen)
+    again = np.append(False, (grams[at[1:]] == grams[at[:-1]]) & (np.diff(at) < window))
+    start = at[np.maximum.accumulate(np.where(again, 0, np.arange(len(at))))] if len(at) else at
+    turn = (at - start) // window
+    chosen[at[again & np.append(False, np.diff(turn) == 0)]] = False
     return chosen
 
 
@@ -129,8 +139,9 @@ def _chain(matches: pa.Array, seed_words: int, window: int, least: int) -> pa.Ar
         other, x, y = (own.values.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("other", "at", "other_at"))
         order = np.lexsort((x, x - y, other))
         other, x, y = other[order], x[order], y[order]
-        # seeds on one diagonal, close together, are one run
-        cut = np.flatnonzero(np.append(True, (np.diff(other) != 0) | (np.diff(x - y) != 0) | (np.diff(x) > reach)))
+        # seeds on one diagonal, close together, are one run, cut at fixed places to bound what is aligned at once
+        cut = np.flatnonzero(np.append(True, (np.diff(other) != 0) | (np.diff(x - y) != 0) | (np.diff(x) > reach)
+                                       | (np.diff(x // PIECE) != 0)))
         last = np.append(cut[1:], len(x)) - 1
         other, x, y, n = other[cut], x[cut], y[cut], x[last] - x[cut] + seed_words
         wanted = _long_regions(x, x + n, window, least)
@@ -143,7 +154,10 @@ def _chain(matches: pa.Array, seed_words: int, window: int, least: int) -> pa.Ar
         for a, b in zip(edges[:-1], edges[1:]):
             for chain in _best_chains(x[a:b], y[a:b], n[a:b], 0.25, 2 * reach):
                 runs = [(int(x[a + i]), int(y[a + i]), int(n[a + i])) for i in chain]
-                chains.append({"other": int(other[a]), "runs": [dict(zip("xyn", r)) for r in runs]})
+                pieces: dict[int, list[dict]] = {}
+                for run in runs:
+                    pieces.setdefault(run[0] // PIECE, []).append(dict(zip("xyn", run)))
+                chains += [{"other": int(other[a]), "runs": piece} for piece in pieces.values()]
         found.append(chains)
     return pa.array(found, _CHAIN_ARROW)
 
@@ -270,11 +284,14 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
              .select("id", F.explode(joined("spans")).alias("s"))
              .select(F.col("id").alias("doc_id"), F.col("s.start").alias("start"), (F.col("s.end") - F.col("s.start"))
                      .alias("n_words"), F.col("s.other").alias("other_id"), F.lit(False).alias("first")))
-    holders = (spans.where(F.col("other_end") - F.col("other_start") >= min_words)
-               .groupBy("other", F.floor(F.col("other_start") / min_words))
-               .agg(F.min("other_start").alias("start"), F.max("other_end").alias("end"), F.min("id").alias("id"))
-               .select(F.col("other").alias("doc_id"), "start", (F.col("end") - F.col("start")).alias("n_words"),
-                       F.col("id").alias("other_id"), F.lit(True).alias("first")))
+    # first holders: spans by place, merged as the later ones are; few distinct ones remain of a passage with many copies
+    place = [F.floor(F.col(c) / 16) for c in ("other_start", "other_end")]
+    held = (spans.groupBy("other", *place).agg(F.min("other_start").alias("start"), F.max("other_end").alias("end"),
+                                               F.min("id").alias("id"))
+            .groupBy("other").agg(F.collect_list(F.struct("start", "end", F.col("id").alias("other"))).alias("spans")))
+    holders = held.select("other", F.explode(joined("spans")).alias("s")).select(
+        F.col("other").alias("doc_id"), F.col("s.start").alias("start"), (F.col("s.end") - F.col("s.start"))
+        .alias("n_words"), F.col("s.other").alias("other_id"), F.lit(True).alias("first"))
     # a text that repeats itself matches at one place only, so its own span is shorter than what others share with it
     short = (spans.join(later.select(F.col("other_id").alias("other")).distinct(), "other", "left_semi")
              .join(holders.select(F.col("doc_id").alias("other")), "other", "left_anti").groupBy("other")
