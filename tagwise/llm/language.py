@@ -23,7 +23,7 @@ from tagwise.llm.words import find_words, text_slices
 UNKNOWN = "und"
 GRAM_SIZES = (5, 4, 3, 2, 1)
 _LETTERS = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*")
-_MAX_REMEMBERED = 300_000
+_MAX_REMEMBERED = 200_000
 
 
 @dataclass

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from tagwise.llm.tables import read_table, saved
 from tagwise.llm.words import TextSlice, WORD_BYTE, mix64, text_slices
 
-_MAX_REMEMBERED = 600_000
+_MAX_REMEMBERED = 200_000
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _MARK = np.zeros(256, dtype=bool)

@@ -100,6 +100,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         yield TextSlice(row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row])
         row = last
+    pa.default_memory_pool().release_unused()  # the worker process lives on
 
 
 def find_words(part: TextSlice) -> Words:
