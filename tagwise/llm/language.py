@@ -85,6 +85,8 @@ def _log_shares(counts: list[Counter], least: int) -> tuple[list[str], np.ndarra
     for own in counts:
         total.update(own)
     keys = [k for k, n in total.items() if n >= least]
+    if not keys:
+        return [], np.zeros((0, len(counts)), dtype=np.float32)
     table = np.array([[own[k] for own in counts] for k in keys], dtype=np.float64).reshape(len(keys), len(counts))
     logs = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * max(1, len(table))))
     return keys, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
