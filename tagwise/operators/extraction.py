@@ -13,7 +13,8 @@ reversible because tokens hold no white space). The plan is:
    this adds no exchange — and the policy picks winners inside each group,
    which is bounded by one query's length;
 5. the winners joined back to the lines on the key. The line side is the
-   large, skewed one; adaptive execution splits its hot partitions.
+   large, skewed one; the winners get an exchange of their own, so adaptive
+   execution can split its hot partitions.
 """
 
 from __future__ import annotations
@@ -23,25 +24,38 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.functions.text import content_tokens
+from tagwise.functions.text import content_tokens, drop_stop_words, tokens
 from tagwise.operators.candidates import candidate_array, explode_candidates
+from tagwise.operators.joins import own_exchange
 from tagwise.operators.selection import DEFAULT_THRESHOLD, entity_array
 
 Scorer = Callable[[DataFrame], DataFrame]
 
 
 def keyed_lines(lines: DataFrame, id_col: str = "line_id", text_col: str = "query",
-                min_tokens: int = 1) -> DataFrame:
-    """``id, key`` for lines with at least ``min_tokens`` content tokens."""
-    toks = lines.where(F.col(text_col).isNotNull()).select(
-        id_col, content_tokens(F.col(text_col)).alias("_t"))
+                min_tokens: int = 1, bridge: bool = True) -> DataFrame:
+    """``id, key`` for lines with at least ``min_tokens`` content tokens.
+
+    Without ``bridge`` the key keeps an empty token for each stop word, so that
+    words on both sides of it are not neighbours.
+    """
+    toks = lines.where(F.col(text_col).isNotNull())
+    if not bridge:
+        gapped = F.transform(tokens(F.col(text_col)), lambda t: F.when(F.size(drop_stop_words(F.array(t))) > 0, t)
+                             .otherwise(""))
+        toks = toks.select(id_col, gapped.alias("_t"))
+        return toks.where(F.size(F.filter("_t", lambda t: t != "")) >= min_tokens).select(
+            id_col, F.array_join("_t", " ").alias("key"))
+    toks = toks.select(id_col, content_tokens(F.col(text_col)).alias("_t"))
     return toks.where(F.size("_t") >= min_tokens).select(id_col, F.array_join("_t", " ").alias("key"))
 
 
 def key_candidates(keys: DataFrame) -> DataFrame:
     """Candidates of distinct keys: ``key, gram, n, pos, occurrences``."""
     cands = keys.select("key", candidate_array(F.split(F.col("key"), " ", -1)).alias("_c"))
-    return explode_candidates(cands, "_c", "key")
+    # empty tokens stand for stop words, and give no candidate
+    return explode_candidates(cands, "_c", "key").where(
+        (F.col("gram") != "") & ~F.col("gram").startswith(" ") & ~F.col("gram").endswith(" "))
 
 
 def scored_key_candidates(keyed: DataFrame, scorer: Scorer) -> DataFrame:
@@ -63,11 +77,11 @@ def pick_per_key(scored: DataFrame, policy: str = "gram_order",
 
 def extract(lines: DataFrame, scorer: Scorer, policy: str = "gram_order",
             threshold: float = DEFAULT_THRESHOLD, id_col: str = "line_id", text_col: str = "query",
-            min_tokens: int = 1) -> DataFrame:
+            min_tokens: int = 1, bridge: bool = True) -> DataFrame:
     """``id, category, name, probability``: zero to two entities per line."""
-    keyed = keyed_lines(lines, id_col, text_col, min_tokens)
+    keyed = keyed_lines(lines, id_col, text_col, min_tokens, bridge)
     winners = pick_per_key(scored_key_candidates(keyed, scorer), policy, threshold)
-    return keyed.join(winners, "key", "inner").select(id_col, "category", "name", "probability")
+    return keyed.join(own_exchange(winners), "key", "inner").select(id_col, "category", "name", "probability")
 
 
 def entity_arrays_per_key(winners: DataFrame) -> DataFrame:
@@ -87,4 +101,4 @@ def extract_arrays(lines: DataFrame, scorer: Scorer, policy: str = "gram_order",
     keyed = keyed_lines(lines, id_col, text_col)
     arrays = entity_arrays_per_key(pick_per_key(scored_key_candidates(keyed, scorer), policy, threshold))
     with_key = lines.select(id_col, F.array_join(content_tokens(F.col(text_col)), " ").alias("key"))
-    return with_key.join(arrays, "key", "left").select(id_col, "entities")
+    return with_key.join(own_exchange(arrays), "key", "left").select(id_col, "entities")

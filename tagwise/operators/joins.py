@@ -16,10 +16,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def own_exchange(small: DataFrame) -> DataFrame:
+    """Give a join side that was grouped on the join key an exchange of its own.
+
+    Adaptive execution splits the hot partitions of a join only when both sides
+    are shuffled for the join; a side that is partitioned already would keep a
+    key that fills a third of the other side in one task.
+    """
+    return small.repartition(int(small.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str,
                 small_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when ``small_rows <= max_rows``."""
-    side = F.broadcast(small) if small_rows <= max_rows else small
+    side = F.broadcast(small) if small_rows <= max_rows else own_exchange(small)
     return big.join(side, on, how)
 
 

@@ -44,6 +44,14 @@ class Recipe:
     w2v_window: int = 1
 
 
+# A vocabulary bound that no corpus reaches: every term is kept.
+ALL_TERMS = (1 << 31) - 1
+
+# Training rows from which word vectors and trees are learned at most. Spark learns
+# word vectors in one task, because more tasks would make them differ from run to run.
+MAX_FITTING_ROWS = 2_000_000
+
+
 def featurizer_stages(recipe: Recipe, terms: str = "terms", seed: int = SEED) -> tuple[list, list[str]]:
     stages, outputs = [], []
     for i, (kind, size) in enumerate(recipe.features):
@@ -57,7 +65,7 @@ def featurizer_stages(recipe: Recipe, terms: str = "terms", seed: int = SEED) ->
             stages += [HashingTF(inputCol=terms, outputCol=out + "_tf", numFeatures=size),
                        IDF(inputCol=out + "_tf", outputCol=out)]
         elif kind == "counts":
-            stages.append(CountVectorizer(inputCol=terms, outputCol=out, vocabSize=1 << 18))
+            stages.append(CountVectorizer(inputCol=terms, outputCol=out, vocabSize=ALL_TERMS))
         else:
             raise ValueError(f"unknown feature kind {kind}")
         outputs.append(out)

@@ -18,8 +18,8 @@ HOLDOUT = (("train", 0.9), ("test", 0.1))
 THREE_WAY = (("train", 0.7), ("test", 0.2), ("validation", 0.1))
 STRATIFIED = (("train", 0.8), ("test", 0.2))
 
-# Part 0 of the md5 digest decides splits, part 1 decides sampling.
-_SPLIT_PART, _SAMPLE_PART = 0, 1
+# Part 0 of the md5 digest decides splits, part 1 sampling, part 2 what a bounded learner sees.
+_SPLIT_PART, _SAMPLE_PART, _FIT_PART = 0, 1, 2
 
 
 def split_label(u: Column, weights: tuple[tuple[str, float], ...]) -> Column:
@@ -56,6 +56,19 @@ def assign_split(df: DataFrame, weights: tuple[tuple[str, float], ...] = HOLDOUT
     return df.withColumn(out, split_label(unit_hash(seed, key, _SPLIT_PART), weights))
 
 
+def bounded_for_fitting(df: DataFrame, max_rows: int, seed: int = 42, key: Column | None = None) -> DataFrame:
+    """All rows, or about ``max_rows`` of them chosen by a seeded hash of the name.
+
+    A name's rows stay together. Some learners read their whole input in one
+    task; this bounds what they get, however large the corpus grows.
+    """
+    rows = df.count()
+    if rows <= max_rows:
+        return df
+    key = normalized_key(F.col("name")) if key is None else key
+    return df.where(unit_hash(seed, key, _FIT_PART) < F.lit(max_rows / rows))
+
+
 def downsample(df: DataFrame, fractions: dict[str, float], seed: int = 42,
                key: Column | None = None) -> DataFrame:
     """Keep a seeded share of the rows of some categories and every row of the others."""

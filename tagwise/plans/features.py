@@ -10,13 +10,12 @@ have one entry per bucket.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, IDF, MinMaxScaler, Word2Vec
+from pyspark.ml.feature import HashingTF, IDF, MinMaxScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.operators import corpus as C
-from tagwise.operators.models import SEED
 from tagwise.plans.inputs import load, served_corpus
 
 _GRAM_ROW = ["name", "category", "n"]
@@ -65,24 +64,28 @@ def tf_idf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return tf_idf_rows(spark, base_dir)
 
 
-def count_vectors(spark: SparkSession, base_dir: str, max_terms: int = 1 << 18) -> DataFrame:
+def count_vectors(spark: SparkSession, base_dir: str, max_terms: int | None = None) -> DataFrame:
     """Exact term counts of each name over the learned vocabulary.
 
-    The vocabulary is every distinct token, cut to the ``max_terms`` most
-    frequent (by total count over the oversampled corpus) only when larger.
+    The vocabulary is every distinct token. With ``max_terms`` it is cut to the
+    most frequent ones, by total count over the oversampled corpus.
     """
     corpus = served_corpus(spark, base_dir)
     per_name = (corpus.select("name", "category", C.copy_weight().alias("w"), F.explode("tokens").alias("term"))
                 .groupBy("name", "category", "term")
                 .agg(F.count(F.lit(1)).alias("count"), F.first("w").alias("w")))
-    totals = per_name.groupBy("term").agg(F.sum(F.col("count") * F.col("w")).alias("total"))
-    size = totals.count()
-    if size > max_terms:
+    if max_terms is not None:
+        totals = per_name.groupBy("term").agg(F.sum(F.col("count") * F.col("w")).alias("total"))
         vocab = totals.orderBy(F.col("total").desc(), "term").limit(max_terms).select("term")
         per_name = per_name.join(F.broadcast(vocab), "term")
     return per_name.select("name", "category", "term", F.col("count").cast("bigint").alias("count"))
 
 
+def frequent_count_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Term counts of each name over the 262,144 most frequent tokens, as a fixed-width model needs them."""
+    return count_vectors(spark, base_dir, 1 << 18)
+
+
 def per_class_idf(spark: SparkSession, base_dir: str, size: int = 10) -> DataFrame:
     """Each label's own inverse document frequency per hash bucket, over the oversampled token rows."""
     corpus = served_corpus(spark, base_dir).withColumn("w", C.copy_weight())
@@ -144,53 +147,6 @@ def selected_dimensions(spark: SparkSession, base_dir: str, indices: tuple[int,
         *_GRAM_ROW, position.cast("int").alias("dimension"), "weight")
 
 
-def word2vec(size: int = 10, window: int = 1, seed: int = SEED) -> Word2Vec:
-    return Word2Vec(inputCol="terms", outputCol="embedding_vec", vectorSize=size, windowSize=window,
-                    minCount=0, seed=seed)
-
-
-def _sorted(df: DataFrame) -> DataFrame:
-    """Fix the sentence order so word-vector training is reproducible."""
-    return df.orderBy(*[c for c in ("category", "name", "n", "copy") if c in df.columns])
-
-
-def word_vector_model(spark: SparkSession, base_dir: str):
-    return word2vec().fit(_sorted(oversampled_gram_rows(spark, base_dir)))
-
-
-def word2vec_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """10-dimension skip-gram vectors of every term of the oversampled gram corpus."""
-    model = word_vector_model(spark, base_dir)
-    return model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
-
-
-def name_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each gram row embedded as the mean of its terms' vectors."""
-    model = word_vector_model(spark, base_dir)
-    return model.transform(gram_rows(spark, base_dir)).select(
-        *_GRAM_ROW, vector_to_array("embedding_vec").alias("embedding"))
-
-
-def assembled_served_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The served 30-value features of every gram row: mean word vector, then TF-IDF."""
-    model = word_vector_model(spark, base_dir)
-    tfidf = _tf_idf_vectors(spark, base_dir)
-    both = model.transform(tfidf)
-    return both.select(*_GRAM_ROW, F.concat(vector_to_array("embedding_vec"), vector_to_array("tfidf")).alias(
-        "features"))
-
-
-def per_class_word_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word vectors learned separately on each category's gram rows, for describing a class only."""
-    rows = oversampled_gram_rows(spark, base_dir)
-    frames = []
-    for category in C.CATEGORIES:
-        model = word2vec().fit(_sorted(rows.where(F.col("category") == category)))
-        frames.append(model.getVectors().select(F.lit(category).alias("category"), F.col("word").alias("term"),
-                                                vector_to_array("vector").alias("vector")))
-    return frames[0].unionByName(frames[1])
-
-
 def clip_unit(vec: str) -> F.Column:
     """Clip every value of a vector column to [0, 1]."""
     return array_to_vector(F.transform(vector_to_array(F.col(vec)),

@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 
 from tagwise.operators import corpus as C
 from tagwise.operators.evaluation import accuracy_by, area_under_roc, class_counts
-from tagwise.operators.models import SEED, Recipe, build_pipeline, require_both_classes, score
-from tagwise.operators.sampling import STRATIFIED, THREE_WAY, assign_split, downsample
+from tagwise.operators.models import MAX_FITTING_ROWS, SEED, Recipe, build_pipeline, require_both_classes, score
+from tagwise.operators.sampling import (
+    STRATIFIED, THREE_WAY, assign_split, bounded_for_fitting, downsample)
 from tagwise.plans.features import background_idf_model, clip_unit, location_and_merchant_lines
 from tagwise.plans.inputs import (
     LOCAL_LISTS, directory_merchants, listed_locations, load, wide_locations, wide_merchants)
@@ -56,8 +57,8 @@ def token_rows(labelled: DataFrame) -> DataFrame:
 
 
 def fit_split(recipe: Recipe, rows: DataFrame, path: str | None, seed: int = SEED) -> PipelineModel:
-    train = rows.where(F.col("split") == "train").orderBy("category", "name").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    train = bounded_for_fitting(rows.where(F.col("split") == "train"), MAX_FITTING_ROWS).orderBy(
+        "category", "name").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_both_classes(train)
         model = build_pipeline(recipe, seed).fit(train)
@@ -191,7 +192,8 @@ def loss_history(spark: SparkSession, base_dir: str) -> DataFrame:
     names = C.labelled(listed_locations(spark, base_dir), C.LOCATION).unionByName(
         C.labelled(directory_merchants(spark, base_dir), C.MERCHANT))
     rows = assign_split(token_rows(C.with_tokens(names)), THREE_WAY, 5065)
-    train = rows.where(F.col("split") == "train").orderBy("category", "name").persist(StorageLevel.MEMORY_AND_DISK)
+    train = bounded_for_fitting(rows.where(F.col("split") == "train"), MAX_FITTING_ROWS).orderBy(
+        "category", "name").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_both_classes(train)
         w2v = Word2Vec(inputCol="terms", outputCol="features", vectorSize=4, minCount=0, seed=SEED).fit(train)
@@ -259,7 +261,8 @@ def train_naive_bayes_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
                         key=F.array_join("terms", " "))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = rows.where(F.col("split") == "train").orderBy("label", "terms")
+        train = bounded_for_fitting(rows.where(F.col("split") == "train"), MAX_FITTING_ROWS,
+                                    key=F.array_join("terms", " ")).orderBy("label", "terms")
         require_both_classes(train)
         w2v = Word2Vec(inputCol="terms", outputCol="w2v", vectorSize=5, minCount=0, seed=SEED).fit(train)
         scaler = MinMaxScaler(inputCol="w2v", outputCol="scaled").fit(w2v.transform(train))
@@ -291,7 +294,8 @@ def train_single_class_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
     out = []
     for category in C.CATEGORIES:
         part = rows.where(F.col("category") == category)
-        w2v = Word2Vec(inputCol="terms", outputCol="features", vectorSize=3, minCount=0, seed=SEED).fit(part)
+        w2v = Word2Vec(inputCol="terms", outputCol="features", vectorSize=3, minCount=0, seed=SEED).fit(
+            bounded_for_fitting(part, MAX_FITTING_ROWS))
         feats = w2v.transform(part)
         stats = feats.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("k")).first()
         lr = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(feats)

@@ -26,9 +26,10 @@ from tagwise.operators import render as R
 from tagwise.operators.evaluation import accuracy_by
 from tagwise.operators.extraction import (
     extract, extract_arrays, key_candidates, keyed_lines)
+from tagwise.operators.joins import own_exchange
 from tagwise.operators.models import (
-    SEED, Recipe, build_pipeline, gram_scorer, require_both_classes, score)
-from tagwise.operators.sampling import HOLDOUT, assign_split
+    MAX_FITTING_ROWS, SEED, Recipe, build_pipeline, gram_scorer, require_both_classes, score)
+from tagwise.operators.sampling import HOLDOUT, assign_split, bounded_for_fitting
 from tagwise.plans.inputs import load
 from tagwise.session import checkpoint_dir, work_path
 from tagwise.sources.tables import read_table, table_path
@@ -51,9 +52,12 @@ def row_form(split: DataFrame, form: str) -> DataFrame:
                         F.col("tokens").alias("terms"), "label")
 
 
-def training_rows(rows: DataFrame) -> DataFrame:
-    """Train rows with the four location copies made, sorted so fitting is reproducible, and persisted."""
-    train = C.oversample(rows.where(F.col("split") == "train"))
+def training_rows(rows: DataFrame, max_rows: int = MAX_FITTING_ROWS) -> DataFrame:
+    """Train rows with the four location copies made, sorted so fitting is reproducible, and persisted.
+
+    A larger corpus gives about ``max_rows`` rows, chosen by a seeded hash of the name.
+    """
+    train = bounded_for_fitting(C.oversample(rows.where(F.col("split") == "train")), max_rows)
     train = train.orderBy("category", "name", "n", "copy").persist(StorageLevel.MEMORY_AND_DISK)
     require_both_classes(train)
     return train
@@ -96,11 +100,12 @@ def train_served_tagger(spark: SparkSession, place_lists_path: str, deal_listing
 
 
 def extract_entities_to(spark: SparkSession, search_lines_path: str, model_path: str,
-                        output_path: str, policy: str = "gram_order", min_tokens: int = 1) -> DataFrame:
+                        output_path: str, policy: str = "gram_order", min_tokens: int = 1,
+                        bridge: bool = True) -> DataFrame:
     """Load the saved tagger once, extract entities of every line, write them and return the table."""
     model = PipelineModel.load(model_path)
     lines = read_table(spark, search_lines_path, "search_lines")
-    entities = extract(lines, gram_scorer(model), policy=policy, min_tokens=min_tokens)
+    entities = extract(lines, gram_scorer(model), policy=policy, min_tokens=min_tokens, bridge=bridge)
     entities.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
@@ -163,6 +168,16 @@ def describe_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.entity_sentences(extract_entities(spark, base_dir), "line_id")
 
 
+def extract_adjacent_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entities of every search line from words that stand next to each other in the text.
+
+    A removed stop word does not join its neighbours, so ``pizza in saket`` has
+    the candidates ``pizza`` and ``saket`` only.
+    """
+    return extract_entities_to(spark, table_path(base_dir, "search_lines"), served_model_path(spark, base_dir),
+                               work_path(spark, "tables", f"adjacent-entities-{model_tag(base_dir)}"), bridge=False)
+
+
 def extract_by_char_length(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entities preferring the longest candidate text, from multi-word lines only."""
     model = served_model(spark, base_dir)
@@ -177,7 +192,7 @@ def score_line_grams(spark: SparkSession, base_dir: str, model: PipelineModel) -
     """
     keyed = keyed_lines(load(spark, base_dir, "search_lines"), min_tokens=2)
     scored = gram_scorer(model)(key_candidates(keyed.select("key").distinct()))
-    return keyed.join(scored.select("key", "gram", "category", "probability"), "key").select(
+    return keyed.join(own_exchange(scored.select("key", "gram", "category", "probability")), "key").select(
         "line_id", "gram", "category", "probability")
 
 
@@ -243,3 +258,13 @@ def score_query_grams_w2v(spark: SparkSession, base_dir: str) -> DataFrame:
     """Search grams scored by a saved boosted-tree tagger on mean word vectors alone."""
     return score_line_grams(spark, base_dir,
                             PipelineModel.load(_fit_on_served_split(spark, base_dir, W2V_BOOSTED)))
+
+
+TERM_COUNTS = Recipe("term_counts_boosted", "grams", (("w2v", 10), ("tf", 20)), "gbt", {"rounds": 10}, w2v_window=5)
+
+
+def train_term_count_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and save boosted trees on word vectors and unweighted term counts; accuracy per split."""
+    model = PipelineModel.load(_fit_on_served_split(spark, base_dir, TERM_COUNTS))
+    places, listings = load(spark, base_dir, "place_lists"), load(spark, base_dir, "deal_listings")
+    return evaluate(model, row_form(split_corpus(places, listings), TERM_COUNTS.rows))

@@ -9,7 +9,6 @@ visible to other executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,33 +64,19 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "tagwise-" + _RUN_ID, *parts])
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists, for local and Hadoop file systems alike."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists in the file system that Spark takes for the path."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when the path is one file rather than a folder."""
-    if is_local_path(path):
-        return os.path.isfile(local_fs_path(path))
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_name_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_name_csv(spark: SparkSession, path: str, columns: list[str], multi_line: bool = False) -> DataFrame:
     """Read a CSV file with a header; every declared column is a nullable string.
 
-    Multi-line quoted values are allowed, so names holding line breaks survive.
+    With ``multi_line``, quoted values may hold line breaks; each file is then
+    read by one task.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     return (spark.read.schema(schema)
-            .option("header", True).option("multiLine", True).option("enforceSchema", False)
+            .option("header", True).option("multiLine", multi_line).option("enforceSchema", False)
             .csv(path))
 
 

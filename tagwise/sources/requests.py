@@ -23,7 +23,10 @@ def request_query(body: Column) -> Column:
     The value is parsed as a variant so its JSON type can be checked: numbers,
     booleans, lists and objects are rejected instead of being turned into text.
     """
-    parsed = F.from_json(body, "query variant", _PARSE_OPTIONS).getField("query")
+    # the body is parsed inside an object of our own, so text after its end makes the whole malformed
+    framed = F.from_json(F.concat(F.lit('{"b":'), body, F.lit(',"e":1}')), "b struct<query: variant>, e int",
+                         _PARSE_OPTIONS)
+    parsed = F.when(framed["e"] == 1, framed["b"]["query"])
     return F.when(F.schema_of_variant(parsed) == F.lit("STRING"),
                   F.variant_get(parsed, "$", "string"))
 

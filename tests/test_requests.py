@@ -22,6 +22,9 @@ BODIES = [
     ('{"query": "pizza', None),
     ("not json at all", None),
     ('["query", "pizza"]', None),
+    ('{"query": "x"} trailing', None),
+    ('{"query": "x"}}', None),
+    ('{"query": "x"}, "y": {"query": "z"}', "x"),
     ("", None),
     (None, None),
     ("{'query': 'joe's pizza'}", None),

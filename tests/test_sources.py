@@ -28,7 +28,7 @@ def test_csv_round_trip(spark):
         w.writerow(["id", "name"])
         for i, name in NAMES:
             w.writerow([i, "" if name is None else name])
-    rows = {r["id"]: r["name"] for r in read_name_csv(spark, path, ["id", "name"]).collect()}
+    rows = {r["id"]: r["name"] for r in read_name_csv(spark, path, ["id", "name"], multi_line=True).collect()}
     assert len(rows) == len(NAMES)
     for i, name in NAMES:
         expected = name if name else None
