@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagwise.operators.corpus import LOCATION, MERCHANT
 from tagwise.operators.joins import suffix_sums
+from tagwise.session import stored
 
 
 def _weight(df: DataFrame, weight: str | None) -> Column:
@@ -54,10 +55,11 @@ def class_counts(scored: DataFrame, weight: str | None = "w", label: str = "cate
 
 
 def _score_counts(scored: DataFrame, score: str, weight: str | None, label: str) -> DataFrame:
+    """Merchants and locations at each distinct score, stored because the curve reads them several times."""
     w = _weight(scored, weight)
-    return scored.groupBy(F.col(score).alias("threshold")).agg(
+    return stored(scored.groupBy(F.col(score).alias("threshold")).agg(
         F.sum(F.when(F.col(label) == MERCHANT, w).otherwise(0.0)).alias("pos"),
-        F.sum(F.when(F.col(label) == LOCATION, w).otherwise(0.0)).alias("neg"))
+        F.sum(F.when(F.col(label) == LOCATION, w).otherwise(0.0)).alias("neg")), "score-counts")
 
 
 def roc_curve(scored: DataFrame, score: str = "merchant_probability", weight: str | None = "w",

@@ -36,6 +36,8 @@ def keyed_lines(lines: DataFrame, id_col: str = "line_id", text_col: str = "quer
                 min_tokens: int = 1, bridge: bool = True) -> DataFrame:
     """``id, key`` for lines with at least ``min_tokens`` content tokens.
 
+    With ``min_tokens`` 1 lines without any are kept: their key has no candidates,
+    and without that filter each line is tokenized once.
     Without ``bridge`` the key keeps an empty token for each stop word, so that
     words on both sides of it are not neighbours.
     """
@@ -44,10 +46,11 @@ def keyed_lines(lines: DataFrame, id_col: str = "line_id", text_col: str = "quer
         gapped = F.transform(tokens(F.col(text_col)), lambda t: F.when(F.size(drop_stop_words(F.array(t))) > 0, t)
                              .otherwise(""))
         toks = toks.select(id_col, gapped.alias("_t"))
-        return toks.where(F.size(F.filter("_t", lambda t: t != "")) >= min_tokens).select(
-            id_col, F.array_join("_t", " ").alias("key"))
-    toks = toks.select(id_col, content_tokens(F.col(text_col)).alias("_t"))
-    return toks.where(F.size("_t") >= min_tokens).select(id_col, F.array_join("_t", " ").alias("key"))
+    else:
+        toks = toks.select(id_col, content_tokens(F.col(text_col)).alias("_t"))
+    if min_tokens > 1:
+        toks = toks.where(F.size(F.filter("_t", lambda t: t != "")) >= min_tokens)
+    return toks.select(id_col, F.array_join("_t", " ").alias("key"))
 
 
 def key_candidates(keys: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LogisticRegression, NaiveBayes, OneVsRest,
     RandomForestClassifier)
 from pyspark.ml.feature import (
-    CountVectorizer, HashingTF, IDF, IndexToString, SQLTransformer, VectorAssembler, Word2Vec)
+    CountVectorizer, HashingTF, IDF, IndexToString, Interaction, SQLTransformer, VectorAssembler, Word2Vec)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,9 @@ class Recipe:
 
     ``features`` is a tuple of ``(kind, size)`` with kind ``w2v`` (mean word
     vector), ``tfidf`` (hashed counts weighted by inverse document frequency),
-    ``tf`` (hashed counts) or ``counts`` (exact vocabulary counts, size unused).
+    ``tf`` (hashed counts), ``bag`` (as ``tfidf``, for rows that hold each term once
+    and how often it occurs in ``occurrences``) or ``counts`` (exact vocabulary
+    counts, size unused).
     ``rows`` is ``grams`` (a unigram row and a bigram row per name) or
     ``tokens`` (one row per name).
     """
@@ -64,6 +66,11 @@ def featurizer_stages(recipe: Recipe, terms: str = "terms", seed: int = SEED) ->
         elif kind == "tfidf":
             stages += [HashingTF(inputCol=terms, outputCol=out + "_tf", numFeatures=size),
                        IDF(inputCol=out + "_tf", outputCol=out)]
+        elif kind == "bag":
+            stages += [HashingTF(inputCol=terms, outputCol=out + "_one", numFeatures=size),
+                       VectorAssembler(inputCols=[out + "_one"], outputCol=out + "_named"),
+                       Interaction(inputCols=["occurrences", out + "_named"], outputCol=out + "_tf"),
+                       IDF(inputCol=out + "_tf", outputCol=out)]
         elif kind == "counts":
             stages.append(CountVectorizer(inputCol=terms, outputCol=out, vocabSize=ALL_TERMS))
         else:

@@ -19,12 +19,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.operators.corpus import LOCATION, MERCHANT
 from tagwise.operators.joins import lookup_join
+from tagwise.session import stored
 
 
 @dataclass
@@ -36,9 +36,6 @@ class NaiveBayesModel:
     rows: float
     weights: DataFrame   # term, w_location, w_merchant
 
-    def release(self) -> None:
-        self.weights.unpersist()
-
 
 def fit(rows: DataFrame, terms: str = "terms", weight: str = "w", smoothing: float = 1.0) -> NaiveBayesModel:
     """Fit on rows with ``category``, a term array and a row weight (the number of copies)."""
@@ -54,7 +51,7 @@ def fit(rows: DataFrame, terms: str = "terms", weight: str = "w", smoothing: flo
               .groupBy("term")
               .agg(F.sum(F.when(F.col("category") == LOCATION, F.col("w")).otherwise(0.0)).alias("c_loc"),
                    F.sum(F.when(F.col("category") == MERCHANT, F.col("w")).otherwise(0.0)).alias("c_mer")))
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = stored(counts, "term-counts")
     totals = counts.agg(F.count(F.lit(1)).alias("v"), F.sum("c_loc").alias("t_loc"),
                         F.sum("c_mer").alias("t_mer")).first()
     vocab = int(totals["v"])
@@ -93,15 +90,17 @@ def score_documents(docs: DataFrame, model: NaiveBayesModel, id_cols: list[str],
 
     Adds ``s_location, s_merchant, category, probability, merchant_probability``.
     """
-    exploded = docs.select(*id_cols, F.explode_outer(terms).alias("term"))
+    others = [c for c in docs.columns if c not in id_cols]
+    exploded = docs.select("*", F.explode_outer(terms).alias("term"))
     joined = lookup_join(exploded, model.weights, "term", "left", model.vocabulary)
     sums = joined.groupBy(*id_cols).agg(
+        *[F.first(c).alias(c) for c in others],
         F.sum(F.coalesce(F.col("w_location"), F.lit(0.0))).alias("_a"),
         F.sum(F.coalesce(F.col("w_merchant"), F.lit(0.0))).alias("_b"))
     s_loc = F.lit(model.prior_location) + F.col("_a")
     s_mer = F.lit(model.prior_merchant) + F.col("_b")
     category, prob, p_mer = _decide(s_loc, s_mer)
-    return docs.join(sums, id_cols, "left").select(
+    return sums.select(
         *docs.columns, s_loc.alias("s_location"), s_mer.alias("s_merchant"),
         category.alias("prediction"), prob.alias("probability"), p_mer.alias("merchant_probability"))
 

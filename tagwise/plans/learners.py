@@ -21,10 +21,10 @@ from tagwise.operators import corpus as C
 from tagwise.operators.evaluation import accuracy_by, area_under_roc, class_counts
 from tagwise.operators.models import MAX_FITTING_ROWS, SEED, Recipe, build_pipeline, require_both_classes, score
 from tagwise.operators.sampling import (
-    STRATIFIED, THREE_WAY, assign_split, bounded_for_fitting, downsample)
+    HOLDOUT, STRATIFIED, THREE_WAY, assign_split, bounded_for_fitting, downsample)
 from tagwise.plans.features import background_idf_model, clip_unit, location_and_merchant_lines
 from tagwise.plans.inputs import (
-    LOCAL_LISTS, directory_merchants, listed_locations, load, wide_locations, wide_merchants)
+    LOCAL_LISTS, directory_merchants, listed_locations, load, served_corpus, wide_locations, wide_merchants)
 from tagwise.plans.names import wide_corpus
 from tagwise.plans.served import (
     SERVED, evaluate, fit_recipe, model_tag, row_form, split_corpus, training_rows)
@@ -130,15 +130,29 @@ def train_logistic_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
     model, rows = _fitted(spark, base_dir, LOGISTIC)
     scored = score(model, rows, ["split", "category"]).persist(StorageLevel.MEMORY_AND_DISK)
     out = []
-    for split in ("train", "test"):
-        part = scored.where(F.col("split") == split)
-        acc = accuracy_by(part, "split", weight=None).first()
-        auc = area_under_roc(part, weight=None).first()["area_under_roc"]
-        out.append((split, acc["rows"], acc["accuracy"], auc))
+    for acc in sorted(accuracy_by(scored, "split", weight=None).collect(), reverse=True):
+        auc = area_under_roc(scored.where(F.col("split") == acc["split"]), weight=None).first()["area_under_roc"]
+        out.append((acc["split"], acc["rows"], acc["accuracy"], auc))
     scored.unpersist()
     return spark.createDataFrame(out, "split string, rows bigint, accuracy double, area_under_roc double")
 
 
+TOKEN_BAGS = Recipe("token_bags_boosted", "bags", (("bag", 10),), "gbt", {"rounds": 10})
+
+
+def train_token_bag_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boosted trees on token bags: one row per label and token, with its count; accuracy per split.
+
+    A token found in both classes has both rows in the same split.
+    """
+    bags = C.token_bags(served_corpus(spark, base_dir)).select(
+        "label", C.category_of(F.col("label")).alias("category"), F.col("token").alias("name"),
+        F.array("token").alias("terms"), F.col("occurrences").cast("double").alias("occurrences"))
+    rows = assign_split(bags, HOLDOUT, SEED, key=F.col("name"))
+    model = fit_split(TOKEN_BAGS, rows, model_path_for(spark, base_dir, TOKEN_BAGS.name))
+    return accuracy_by(score(model, rows, ["split", "category"]), "split", weight=None)
+
+
 def logistic_regression_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weights of the ten TF-IDF buckets and the intercept of the logistic tagger."""
     model, _ = _fitted(spark, base_dir, LOGISTIC)

@@ -15,6 +15,7 @@ distinct candidate of each distinct query text once (see
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -32,6 +33,7 @@ from tagwise.operators.models import (
 from tagwise.operators.sampling import HOLDOUT, assign_split, bounded_for_fitting
 from tagwise.plans.inputs import load
 from tagwise.session import checkpoint_dir, work_path
+from tagwise.sources.files import read_name_csv, read_text_lines
 from tagwise.sources.tables import read_table, table_path
 
 SERVED = Recipe("served", "grams", (("w2v", 10), ("tfidf", 20)), "rf", {"trees": 10, "depth": 10})
@@ -81,9 +83,29 @@ def evaluate(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def train_served_tagger(spark: SparkSession, place_lists_path: str, deal_listings_path: str,
                         model_path: str, accuracy_path: str | None = None, seed: int = SEED) -> DataFrame:
     """Train and save the served tagger; return (and optionally write) accuracy per split."""
+    return train_on_names(read_table(spark, place_lists_path, "place_lists"),
+                          read_table(spark, deal_listings_path, "deal_listings"), model_path, accuracy_path, seed)
+
+
+def train_tagger_from_csv(spark: SparkSession, place_files: dict[str, str], listings_file: str, model_path: str,
+                          accuracy_path: str | None = None, multi_line: bool = False, seed: int = SEED) -> DataFrame:
+    """Train and save the served tagger from CSV name lists; return accuracy per split.
+
+    ``place_files`` maps each file of places to the header of the column that
+    holds them; the listings file has a merchant name and the two address
+    columns. ``multi_line`` is for values that hold line breaks.
+    """
+    places = [read_name_csv(spark, path, [column], multi_line).select(F.col(f"`{column}`").alias("place"))
+              for path, column in place_files.items()]
+    listings = read_name_csv(spark, listings_file, ["name", C.LISTING_CITY, C.LISTING_LOCALITY], multi_line)
+    return train_on_names(reduce(DataFrame.unionByName, places), listings, model_path, accuracy_path, seed)
+
+
+def train_on_names(places: DataFrame, listings: DataFrame, model_path: str, accuracy_path: str | None = None,
+                   seed: int = SEED) -> DataFrame:
+    """Train and save the served tagger on tables of places and listings; return accuracy per split."""
+    spark = places.sparkSession
     checkpoint_dir(spark)
-    places = read_table(spark, place_lists_path, "place_lists")
-    listings = read_table(spark, deal_listings_path, "deal_listings")
     rows = row_form(split_corpus(places, listings, seed), SERVED.rows)
     train = training_rows(rows)
     try:
@@ -110,6 +132,20 @@ def extract_entities_to(spark: SparkSession, search_lines_path: str, model_path:
     return spark.read.parquet(output_path)
 
 
+def extract_entities_from_text(spark: SparkSession, text_path: str, model_path: str, output_path: str) -> DataFrame:
+    """Entities of a text file of queries, one per line, written as a table and returned.
+
+    ``line, occurrences, category, name, probability``: equal lines are tagged
+    once, with the number of times they stand in the file.
+    """
+    lines = read_text_lines(spark, text_path).groupBy("value").agg(F.count("*").alias("occurrences"))
+    keyed = lines.select(F.struct("value", "occurrences").alias("line"), F.col("value").alias("query"))
+    found = extract(keyed, gram_scorer(PipelineModel.load(model_path)), id_col="line")
+    found.select(F.col("line.value").alias("line"), "line.occurrences", "category", "name", "probability").write.mode(
+        "overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables. A model trained for a folder is saved under the
 # shared working folder and reused by later jobs of the same process.

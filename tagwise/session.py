@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and
 # skew-join splitting for hot query strings) and UTC timestamps.
@@ -64,6 +64,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "tagwise-" + _RUN_ID, *parts])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table that several jobs read to the shared folder, and read it back."""
+    path = work_path(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
