@@ -91,7 +91,8 @@ def test_language_model_prefers_natural_order(spark, no_docs, docs):
               .collect()}
     assert scores[ordered] > scores[mixed] + 0.5
     own = {r.doc_id: r for r in score_by_model(docs, model).collect()}
-    assert own[4].score is None and own[5].n_words == 0 and own[1].log_prob == pytest.approx(own[2].log_prob) < 0
+    assert own[4].score is None and own[5].n_words == 0
+    assert own[1].log_prob < 0 and own[1].log_prob == pytest.approx(own[2].log_prob)
     assert score_by_model(no_docs, train_window_model(no_docs)).count() == 0
 
 
