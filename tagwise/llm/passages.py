@@ -144,7 +144,7 @@ def _chain(matches: pa.Array, seed_words: int, window: int, least: int) -> pa.Ar
                                        | (np.diff(x // PIECE) != 0)))
         last = np.append(cut[1:], len(x)) - 1
         other, x, y, n = other[cut], x[cut], y[cut], x[last] - x[cut] + seed_words
-        wanted = _long_regions(x, x + n, window, least)
+        wanted = _long_regions(x, x + n, 2 * reach, least)
         other, x, y, n = other[wanted], x[wanted], y[wanted], n[wanted]
         chains = []
         if not len(x):
@@ -169,15 +169,51 @@ def _equal_run(a: np.ndarray, b: np.ndarray) -> int:
     return int(differ[0]) if len(differ) else n
 
 
+def _equal_parts(a: np.ndarray, b: np.ndarray, x: int, y: int) -> list[tuple[int, int, int]]:
+    """Runs of equal words in two texts of one length that start at ``x`` and ``y``."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], a == b, [False]]))).tolist()
+    return [(x + first, y + first, last - first) for first, last in zip(edges[::2], edges[1::2])]
+
+
+def _good_parts(parts: list[tuple[int, int, int]], identity: float) -> list[list[tuple[int, int, int]]]:
+    """The chain of equal runs if enough of its words agree."""
+    if not parts:
+        return []
+    (x, y, _), (last_x, last_y, n) = parts[0], parts[-1]
+    good = sum(part[2] for part in parts) >= identity * max(last_x + n - x, last_y + n - y)
+    return [parts] if good else []
+
+
+def _past_changes(a: np.ndarray, b: np.ndarray, same: int, length: int, identity: float, reach: int) -> tuple[int, int, int]:
+    """How far a passage goes on behind changed words that no seed bridges: words in each text, and equal ones.
+
+    It goes on where three words agree again, and more than were skipped.
+    """
+    x = y = more = 0
+    while min(len(a) - x, len(b) - y) > 3:
+        equal = a[x:x + reach, None] == b[None, y:y + reach]
+        skip_x, skip_y = np.nonzero(equal[:-2, :-2] & equal[1:-1, 1:-1] & equal[2:, 2:])
+        if not len(skip_x):
+            break
+        nearest = np.maximum(skip_x, skip_y).argmin()
+        i, j = int(skip_x[nearest]), int(skip_y[nearest])
+        run = _equal_run(a[x + i:], b[y + j:])
+        if run <= max(i, j) or same + more + run < identity * (length + max(x + i, y + j) + run):
+            break
+        x, y, more = x + i + run, y + j + run, more + run
+    return x, y, more
+
+
 def _align(own: pa.Array, other: pa.Array, runs: pa.Array, margin: int, identity: float) -> pa.Array:
-    """Aligned span of each chain in both texts, or null when too few of its words agree."""
+    """Aligned span of each chain in both texts; none when too few of its words agree."""
     found = []
     for a, b, chain in zip(own, other, runs.to_pylist()):
         a, b = a.values.to_numpy(), b.values.to_numpy()
         x0, y0 = chain[0]["x"], chain[0]["y"]
         shift_x, shift_y = x0 - min(x0, margin), y0 - min(y0, margin)
-        same, end_x, end_y = 0, x0 - shift_x, y0 - shift_y
-        start_x, start_y = end_x, end_y
+        end_x, end_y = x0 - shift_x, y0 - shift_y
+        back = _equal_run(a[:end_x][::-1], b[:end_y][::-1])
+        parts = [(end_x - back, end_y - back, back)] if back else []
         for run in chain:
             x, y, n = run["x"] - shift_x, run["y"] - shift_y, run["n"]
             overlap = max(0, end_x - x, end_y - y)
@@ -186,19 +222,28 @@ def _align(own: pa.Array, other: pa.Array, runs: pa.Array, margin: int, identity
                 continue
             gap_a, gap_b = a[end_x:x], b[end_y:y]
             if len(gap_a) == len(gap_b):
-                same += int((gap_a == gap_b).sum())
+                parts += _equal_parts(gap_a, gap_b, end_x, end_y)
             elif len(gap_a) and len(gap_b):
-                same += sum(m.size for m in SequenceMatcher(None, gap_a.tolist(), gap_b.tolist(), False)
-                            .get_matching_blocks())
-            same += int((a[x:x + n] == b[y:y + n]).sum())
+                parts += [(end_x + m.a, end_y + m.b, m.size) for m in SequenceMatcher(
+                    None, gap_a.tolist(), gap_b.tolist(), False).get_matching_blocks() if m.size]
+            parts += _equal_parts(a[x:x + n], b[y:y + n], x, y)
             end_x, end_y = x + n, y + n
-        back = _equal_run(a[:start_x][::-1], b[:start_y][::-1])
         ahead = _equal_run(a[end_x:], b[end_y:])
-        start_x, start_y, end_x, end_y = start_x - back, start_y - back, end_x + ahead, end_y + ahead
-        good = same + back + ahead >= identity * max(end_x - start_x, end_y - start_y)
-        found.append({"start": start_x + shift_x, "end": end_x + shift_x, "other_start": start_y + shift_y,
-                      "other_end": end_y + shift_y} if good else None)
-    return pa.array(found, pa.struct([(k, pa.int32()) for k in ("start", "end", "other_start", "other_end")]))
+        parts += [(end_x, end_y, ahead)] if ahead else []
+        spans = []
+        for good in _good_parts(parts, identity):
+            (start_x, start_y, _), (end_x, end_y, n) = good[0], good[-1]
+            end_x, end_y, same = end_x + n, end_y + n, sum(part[2] for part in good)
+            length = max(end_x - start_x, end_y - start_y)
+            x, y, more = _past_changes(a[:start_x][::-1], b[:start_y][::-1], same, length, identity, margin)
+            start_x, start_y, same = start_x - x, start_y - y, same + more
+            length = max(end_x - start_x, end_y - start_y)
+            x, y, _ = _past_changes(a[end_x:], b[end_y:], same, length, identity, margin)
+            end_x, end_y = end_x + x, end_y + y
+            spans.append({"start": start_x + shift_x, "end": end_x + shift_x, "other_start": start_y + shift_y,
+                          "other_end": end_y + shift_y})
+        found.append(spans)
+    return pa.array(found, pa.list_(pa.struct([(k, pa.int32()) for k in ("start", "end", "other_start", "other_end")])))
 
 
 def _joined(spans: pa.Array, min_words: int, slack: int) -> pa.Array:
@@ -227,13 +272,15 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     shorter than a passage, have none; repeats inside one document do not count;
     rows that share an id are one document whose texts should be equal.
     """
+    margin = 2 * (seed_words + window)
+
     @F.arrow_udf("array<struct<key: long, at: int>>")
     def seeds(texts: pa.Array) -> pa.Array:
         return _seeds(texts, seed_words, window)
 
     @F.arrow_udf(_CHAIN)
     def chain(matches: pa.Array) -> pa.Array:
-        return _chain(matches, seed_words, window, max(seed_words, min_words - 2 * window))
+        return _chain(matches, seed_words, window, max(seed_words, min_words - margin))
 
     @F.arrow_udf("array<int>")
     def word_codes(texts: pa.Array) -> pa.Array:
@@ -244,9 +291,7 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
             parts.append(_lists(pa.array(codes), words.row_ptr))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    margin = seed_words + window
-
-    @F.arrow_udf("struct<start: int, end: int, other_start: int, other_end: int>")
+    @F.arrow_udf("array<struct<start: int, end: int, other_start: int, other_end: int>>")
     def align(own: pa.Array, other: pa.Array, runs: pa.Array) -> pa.Array:
         return _align(own, other, runs, margin, identity)
 
@@ -277,7 +322,7 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     with_own = chains.join(codes, "id").select("id", "other", "runs", part("x").alias("own"))
     with_both = with_own.join(codes.withColumnRenamed("id", "other"), "other").select(
         "id", "other", "runs", "own", part("y").alias("others"))
-    spans = saved(with_both.select("id", "other", align("own", "others", "runs").alias("s")).where("s is not null")
+    spans = saved(with_both.select("id", "other", F.explode(align("own", "others", "runs")).alias("s"))
                   .select("id", "other", "s.*"), "aligned-passages")
 
     later = (spans.groupBy("id").agg(F.collect_list(F.struct("start", "end", "other")).alias("spans"))

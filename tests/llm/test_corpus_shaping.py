@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -13,6 +14,7 @@ from tagwise.llm.lattice import closest_lattice_point, near_vector_groups
 from tagwise.llm.mixing import mix_to_targets, repeat_by_mix
 from tagwise.llm.packing import pack_documents
 from tagwise.llm.passages import cut_passages, repeated_passages
+from tests.llm.conftest import prose
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -80,6 +82,24 @@ def test_passages_are_found_and_cut(spark, docs, texts, no_docs):
     assert repeated_passages(no_docs).count() == 0
 
 
+def test_passages_with_edits_are_found(spark):
+    pick = random.Random(8)
+    rows, edited = [], range(1000, 1300)
+    for i in edited:  # up to four changes at random places, or five changed words in a row
+        words = prose(i, pick.randint(55, 100)).split()
+        rows.append((i - 1000, " ".join([prose(i + 2000, 60), *words, prose(i + 3000, 60)])))
+        if i % 2:
+            middle = len(words) // 2
+            words[middle:middle + 5] = prose(i + 4000, 5).split()
+        for k in range(0 if i % 2 else pick.randint(1, 4)):
+            at = pick.randrange(len(words))
+            words[at:at + pick.randint(0, 1)] = prose(i + 5000 + k, pick.randint(0, 1)).split()
+        rows.append((i, " ".join([prose(i + 6000, 60), *words, prose(i + 7000, 60)])))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("not first").collect()
+    assert len({r.doc_id for r in found}) >= 0.98 * len(edited)
+    assert all(r.other_id == r.doc_id - 1000 and 45 <= r.start <= 85 for r in found)
+
+
 def test_vectors_against_all_cosines(spark):
     pick = np.random.default_rng(4)
     centres = pick.standard_normal((60, 16))
