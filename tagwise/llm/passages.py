@@ -176,12 +176,18 @@ def _equal_parts(a: np.ndarray, b: np.ndarray, x: int, y: int) -> list[tuple[int
 
 
 def _good_parts(parts: list[tuple[int, int, int]], identity: float) -> list[list[tuple[int, int, int]]]:
-    """The chain of equal runs if enough of its words agree."""
-    if not parts:
-        return []
-    (x, y, _), (last_x, last_y, n) = parts[0], parts[-1]
-    good = sum(part[2] for part in parts) >= identity * max(last_x + n - x, last_y + n - y)
-    return [parts] if good else []
+    """Split a chain of equal runs at its largest gap until enough words of every piece agree."""
+    found, waiting = [], [parts] if parts else []
+    while waiting:
+        own = waiting.pop()
+        (x, y, _), (last_x, last_y, n) = own[0], own[-1]
+        if sum(part[2] for part in own) >= identity * max(last_x + n - x, last_y + n - y):
+            found.append(own)
+            continue
+        gaps = [max(q[0] - p[0], q[1] - p[1]) - p[2] for p, q in zip(own[:-1], own[1:])]
+        at = gaps.index(max(gaps)) + 1
+        waiting += [own[at:], own[:at]]
+    return found
 
 
 def _past_changes(a: np.ndarray, b: np.ndarray, same: int, length: int, identity: float, reach: int) -> tuple[int, int, int]:
@@ -204,8 +210,12 @@ def _past_changes(a: np.ndarray, b: np.ndarray, same: int, length: int, identity
     return x, y, more
 
 
-def _align(own: pa.Array, other: pa.Array, runs: pa.Array, margin: int, identity: float) -> pa.Array:
-    """Aligned span of each chain in both texts; none when too few of its words agree."""
+def _align(own: pa.Array, other: pa.Array, runs: pa.Array, margin: int, identity: float, min_words: int) -> pa.Array:
+    """Aligned spans of each chain in both texts.
+
+    Where too few words of a chain agree, its pieces are judged by themselves;
+    short ones count only at its ends, where another chain may go on.
+    """
     found = []
     for a, b, chain in zip(own, other, runs.to_pylist()):
         a, b = a.values.to_numpy(), b.values.to_numpy()
@@ -240,8 +250,9 @@ def _align(own: pa.Array, other: pa.Array, runs: pa.Array, margin: int, identity
             length = max(end_x - start_x, end_y - start_y)
             x, y, _ = _past_changes(a[end_x:], b[end_y:], same, length, identity, margin)
             end_x, end_y = end_x + x, end_y + y
-            spans.append({"start": start_x + shift_x, "end": end_x + shift_x, "other_start": start_y + shift_y,
-                          "other_end": end_y + shift_y})
+            if good[0] is parts[0] or good[-1] is parts[-1] or end_x - start_x >= min_words:
+                spans.append({"start": start_x + shift_x, "end": end_x + shift_x, "other_start": start_y + shift_y,
+                              "other_end": end_y + shift_y})
         found.append(spans)
     return pa.array(found, pa.list_(pa.struct([(k, pa.int32()) for k in ("start", "end", "other_start", "other_end")])))
 
@@ -293,7 +304,7 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     @F.arrow_udf("array<struct<start: int, end: int, other_start: int, other_end: int>>")
     def align(own: pa.Array, other: pa.Array, runs: pa.Array) -> pa.Array:
-        return _align(own, other, runs, margin, identity)
+        return _align(own, other, runs, margin, identity, min_words)
 
     @F.arrow_udf("array<struct<start: int, end: int, other: long>>")
     def joined(spans: pa.Array) -> pa.Array:

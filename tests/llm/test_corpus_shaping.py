@@ -100,6 +100,14 @@ def test_passages_with_edits_are_found(spark):
     assert all(r.other_id == r.doc_id - 1000 and 45 <= r.start <= 85 for r in found)
 
 
+def test_exact_run_is_kept_beside_left_out_words(spark):
+    whole = prose(50, 95).split()
+    rows = [(1, " ".join([prose(51, 40), *whole, prose(52, 40)])),
+            (2, " ".join([prose(53, 30), *whole[:50], *whole[70:], prose(54, 30)]))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("not first").collect()
+    assert [(r.doc_id, r.start) for r in found] == [(2, 30)] and 50 <= found[0].n_words <= 75
+
+
 def test_vectors_against_all_cosines(spark):
     pick = np.random.default_rng(4)
     centres = pick.standard_normal((60, 16))
