@@ -3,7 +3,7 @@
 Repetitive text compresses far better than prose, and random or encoded text
 hardly compresses at all. The ratio of prose depends on length, because a short
 text gives the compressor little to refer back to, so each range of lengths has
-its own band: what lies far outside the middle half of the corpus's documents of
+its own band: what lies far outside the middle half of the corpus's distinct texts of
 that length is rejected. Fixed chunks have one band for all lengths; they find a
 repetitive or encoded part that the ratio of a long document would hide.
 """
@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.llm.tables import read_table, saved, with_columns_of
-from tagwise.llm.words import WORD_BYTE, find_words, gram_hashes, mix64, sum_by_row, text_slices
+from tagwise.llm.words import WORD_BYTE, as_signed, find_words, gram_hashes, mix64, sum_by_row, text_slices
 
 FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-          "length_range", "ratio", "bad_chunk_share")
+          "length_range", "ratio", "bad_chunk_share", "text_hash")
 _TYPE = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-         "base_failed boolean, length_range int, ratio double, bad_chunk_share double")
+         "base_failed boolean, length_range int, ratio double, bad_chunk_share double, text_hash long")
 
 
 @dataclass(frozen=True)
@@ -105,9 +105,9 @@ def _measure(texts: pa.Array, bands: CompressionBands) -> pa.Array:
         length = np.floor(2 * np.log2(np.maximum(np.diff(part.starts), 1))).astype(np.int32)
         parts.append((n_words, sum_by_row(is_letter, part.starts), sum_by_row(_SYMBOL[part.data], part.starts),
                       _duplicate_lines(part, words), repeated, (n_words < 50) | (100 * repeated > 50 * n_words),
-                      length, ratio, bad))
+                      length, ratio, bad, as_signed(part.span_hashes(part.starts[:-1], part.starts[1:]))))
     columns = [np.concatenate(x) for x in zip(*parts)] if parts else [
-        np.zeros(0, t) for t in (*["int64"] * 5, "bool", "int32", "float64", "float64")]
+        np.zeros(0, t) for t in (*["int64"] * 5, "bool", "int32", "float64", "float64", "int64")]
     return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(FIELDS))
 
 
@@ -127,12 +127,14 @@ def measure_texts(docs: DataFrame, text_col: str = "text", bands: CompressionBan
 def keep_by_compression(measured: DataFrame, bands: CompressionBands = CompressionBands()) -> DataFrame:
     """Add the verdict ``kept`` to rows from :func:`measure_texts`.
 
-    The limits come from all rows that pass the base rules, so pass the whole
-    corpus, saved or cached: it is read twice. Equal texts get equal verdicts.
+    The limits come from all texts that pass the base rules, so pass the whole
+    corpus, saved or cached: it is read twice. Each distinct text counts once, so
+    copies do not move the limits. Equal texts get equal verdicts.
     """
     low, high = F.col("_quarters")[0], F.col("_quarters")[1]
     width = F.greatest(high - low, high * bands.least_width) * bands.spread
-    limits = (measured.where(~F.col("base_failed")).groupBy("length_range")
+    texts = measured.where(~F.col("base_failed")).groupBy("length_range", "text_hash").agg(F.first("ratio").alias("ratio"))
+    limits = (texts.groupBy("length_range")
               .agg(F.percentile_approx("ratio", [0.25, 0.75], 10_000).alias("_quarters"))
               .select("length_range", (low - width).alias("_lowest"), (high + width).alias("_highest")))
     good = (F.col("ratio").between(F.col("_lowest"), F.col("_highest"))

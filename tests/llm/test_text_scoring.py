@@ -50,6 +50,15 @@ def test_compression_bands_reject_what_base_rules_pass(spark, docs):
     assert not judged.base_failed and not judged.kept
 
 
+def test_copies_of_a_text_change_no_other_verdict(spark, sf_mid):
+    rows = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text")
+    copied = rows.where("length(text) between 500 and 700").orderBy("doc_id").first().text
+    copies = spark.range(3000).select((-1 - F.col("id")).alias("doc_id"), F.lit(copied).alias("text"))
+    before, after = ({r.doc_id: r.kept for r in keep_by_compression(measure_texts(x)).where("doc_id >= 0").collect()}
+                     for x in (rows, rows.union(copies)))
+    assert before == after and any(before.values())
+
+
 @pytest.fixture(scope="module")
 def tables(spark, sf_mid):
     return (spark.read.parquet(f"{sf_mid}/documents.parquet"), spark.read.parquet(f"{sf_mid}/labels.parquet"))
