@@ -1,13 +1,15 @@
 """Language identification by known words, backing off to character n-grams.
 
-Each word of a text votes with its log frequency in every language. A word that
-training never saw is judged by its character n-grams: the longest length of
+Each run of letters in a text is a word and votes with its log frequency in every
+language; in scripts without spaces a run is a clause. A word that training never saw is judged by its character n-grams: the longest length of
 which some n-gram is known decides, and shorter ones are asked only when none is.
 """
 
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -17,15 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagwise.llm.tables import WORD, in_test_fold, read_table, unit_hash, with_columns_of
+from tagwise.llm.tables import in_test_fold, read_table, unit_hash, with_columns_of
 from tagwise.llm.words import find_words, text_slices
 
 UNKNOWN = "und"
 GRAM_SIZES = (5, 4, 3, 2, 1)
-_LETTERS = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*")
+#: A word: letters with their combining marks, also around an apostrophe. Java's syntax.
+LETTERS = r"[\p{L}\p{M}]+(?:['’][\p{L}\p{M}]+)*"
 _MAX_REMEMBERED = 200_000
 
 
+def _letter_ranges() -> str:
+    """What Java calls ``\\p{L}\\p{M}``, as ranges for a character class of Python."""
+    is_letter = np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(sys.maxunicode + 1)])
+    edges = np.flatnonzero(np.diff(is_letter)) + 1
+    return "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+
+_LETTERS = re.compile(LETTERS.replace(r"\p{L}\p{M}", _letter_ranges()))
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies by language, one row each for known words and character n-grams.
@@ -53,26 +66,29 @@ class LanguageModel:
         return []
 
     def votes(self, hashes: np.ndarray, word_at: Callable[[int], str]) -> np.ndarray:
-        """Mean log frequencies of distinct words, and a last column that is 1 for words with a letter."""
+        """Log frequencies of distinct spans between spaces, summed over their words, and last the number of words."""
         if self._votes is None or len(self._seen) > _MAX_REMEMBERED:
             self._seen, self._votes = {}, np.zeros((0, len(self.languages) + 1), dtype=np.float32)
         places = np.array([self._seen.get(key, -1) for key in hashes.tolist()], dtype=np.int64)
         new = np.flatnonzero(places < 0)
         if len(new):
             judged: list[int] = []
-            counts = np.zeros(len(new), dtype=np.int64)
+            sizes: list[int] = []
+            spans: list[int] = []
             fresh = np.zeros((len(new), len(self.languages) + 1), dtype=np.float32)
             for k, i in enumerate(new.tolist()):
-                match = _LETTERS.search(word_at(i))
-                if match:
-                    found = self.evidence_rows(match[0].lower())
+                for word in _LETTERS.findall(word_at(i).lower()):
+                    found = self.evidence_rows(unicodedata.normalize("NFC", word))
                     judged += found
-                    counts[k] = len(found)
-                    fresh[k, -1] = 1
+                    sizes.append(len(found))
+                    spans.append(k)
+            counts, of_span = np.array(sizes, dtype=np.int64), np.array(spans, dtype=np.int64)
+            fresh[:, -1] = np.bincount(of_span, minlength=len(new))
             has = counts > 0
             if has.any():
                 starts = (np.cumsum(counts) - counts)[has]
-                fresh[has, :-1] = np.add.reduceat(self.table[judged], starts, axis=0) / counts[has, None]
+                np.add.at(fresh[:, :-1], of_span[has],
+                          np.add.reduceat(self.table[judged], starts, axis=0) / counts[has, None])
             places[new] = len(self._votes) + np.arange(len(new))
             self._seen.update(zip(hashes[new].tolist(), places[new].tolist()))
             self._votes = np.concatenate([self._votes, fresh])
@@ -108,12 +124,12 @@ def train_language_model(examples: DataFrame, *, id_col: str = "doc_id", text_co
     totals = (known.groupBy("_lang").count().orderBy(F.desc("count"), "_lang").limit(max_languages)
               .select("_lang", (F.lit(float(texts_per_language)) / F.col("count")).alias("_share")))
     sample = known.join(F.broadcast(totals), "_lang").where(unit_hash(F.col("_id"), seed=seed) < F.col("_share"))
-    counted = (sample.select("_lang", F.explode(F.regexp_extract_all(F.lower("_text"), F.lit(f"({WORD})"), 1)).alias("_word"))
-               .select("_lang", F.regexp_extract("_word", r"[\p{L}\p{M}]+(?:['’][\p{L}\p{M}]+)*", 0).alias("_word"))
-               .where("_word <> ''").groupBy("_lang", "_word").agg(F.count("*").alias("_n")))
+    counted = (sample.select("_lang", F.explode(F.regexp_extract_all(F.lower("_text"), F.lit(LETTERS), 0)).alias("_word"))
+               .groupBy("_lang", "_word").agg(F.count("*").alias("_n")))
     by_count = Window.partitionBy("_lang").orderBy(F.desc("_n"), "_word")
     top = (counted.withColumn("_rank", F.row_number().over(by_count)).where(F.col("_rank") <= words_per_language)
            .select("_lang", "_word", "_n").orderBy("_lang", "_rank").collect())
+    top = [(lang, unicodedata.normalize("NFC", word), n) for lang, word, n in top]
     languages = sorted({lang for lang, _, _ in top})
     column = {lang: i for i, lang in enumerate(languages)}
     counts = {size: [Counter() for _ in languages] for size in (0, *GRAM_SIZES)}

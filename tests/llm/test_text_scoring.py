@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,20 @@ def test_language_on_held_out_texts(spark, tables, docs, no_docs):
     assert {r.lang_pred for r in identify_language(docs, train_language_model(no_docs)).collect()} == {"und"}
 
 
+def test_language_of_unspaced_and_marked_text(spark):
+    known = {"en": "OpenAI released a new model and the world is watching it", "zh": "今天天气很好，我们去公园散步。人工智能正在改变世界，模型越来越大。",
+             "hi": "हिन्दी भारत की एक भाषा है और बहुत लोग इसे बोलते हैं", "fr": "l'été dernier, la forêt était très âgée et l'élève a mangé",
+             "mr": "ह भ ब"}  # single letters, as if words were cut at their marks
+    examples = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(known.items())],
+                                     "doc_id long, text string, lang string")
+    model = train_language_model(examples)
+    asked = {"OpenAI，人工智能正在改变世界，我们去公园散步。": "zh", "हिन्दी": "hi",
+             unicodedata.normalize("NFD", "été âgée élève"): "fr"}
+    rows = spark.createDataFrame([(text,) for text in asked], "text string")
+    assert {r.text: r.lang_pred for r in identify_language(rows, model).collect()} == asked
+    assert {"हिन्दी", "人工智能正在改变世界"} <= model.words
+
+
 def test_language_model_prefers_natural_order(spark, no_docs, docs):
     lines = [(i, " ".join(["red", "green", "blue", "white"][(i + k) % 4] for k in range(60))) for i in range(400)]
     rows = spark.createDataFrame(lines, "doc_id long, text string")
