@@ -140,11 +140,13 @@ def _id_type(tokenizer_path: str) -> str:
 
 
 def plan_windows(queue: DataFrame, *, shares: dict[str | None, float] | None = None, window: int = 4096,
-                 quantum: int = 4096, block_tokens: int = 1 << 21, block_rows: int = 4096, seed: int = 11) -> DataFrame:
+                 quantum: int = 256, block_tokens: int = 1 << 21, block_rows: int = 4096, seed: int = 11) -> DataFrame:
     """Decide where every token goes, from ``row_key``, ``source`` and ``n_tokens`` alone.
 
     ``shares`` gives target weights by source; a source not named gets its own
     token count, which is the default for all and lets all queues end together.
+    A source is off its share of a window by about ``quantum`` tokens, so that
+    should be a small part of ``window``; longer documents are sent in turns.
     Running totals are taken in blocks of bounded size, so a source that holds
     most of the rows is spread over as many tasks as any other rows. Returns
     ``row_key, start, length, sequence_id, offset``, one row per piece.
@@ -205,7 +207,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_i
                        F.col(f"`{text_col}`").alias("text"), F.monotonically_increasing_id().alias("row_key"))
     tokens = saved(tokenize_documents(rows, tokenizer_path, end_id).drop("text"), "tokens")
     pieces = plan_windows(tokens.select("row_key", "source", "n_tokens"), window=window, **mixture)
-    by_document = pieces.groupBy("row_key").agg(F.collect_list(  # as many as the document has windows
+    by_document = pieces.groupBy("row_key").agg(F.collect_list(  # as many as the document has turns and windows
         F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
     kind = _id_type(tokenizer_path)
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tagwise.llm.lattice import closest_lattice_point, near_vector_groups
 from tagwise.llm.mixing import mix_to_targets, repeat_by_mix
-from tagwise.llm.packing import pack_documents
+from tagwise.llm.packing import pack_documents, plan_windows
 from tagwise.llm.passages import cut_passages, repeated_passages
 from tests.llm.conftest import prose
 
@@ -50,6 +50,20 @@ def test_packing_keeps_the_mixture_steady(spark):
     assert all(0.1 < small[w] / 1024 < 0.4 for w in range(last))
 
 
+def test_every_window_holds_the_mixture(spark):
+    rows = [(8 * i + s, f"s{s}", 700 + 37 * (i * 7 + s) % 500) for s in range(7) for i in range(200)]
+    rows += [(8 * i + 7, "long", 60_000) for i in range(3)]
+    source, total = {key: name for key, name, _ in rows}, sum(n for *_, n in rows)
+    target, windows = defaultdict(float), defaultdict(lambda: defaultdict(int))
+    for _, name, n in rows:
+        target[name] += n / total
+    for p in plan_windows(spark.createDataFrame(rows, "row_key long, source string, n_tokens long")).collect():
+        windows[p.sequence_id][source[p.row_key]] += p.length
+    assert sum(sum(own.values()) for own in windows.values()) == total
+    off = [sum(abs(own[s] / 4096 - target[s]) for s in target) / 2 for w, own in windows.items() if w < max(windows)]
+    assert max(off) < 0.3 and np.mean(off) < 0.2, (max(off), np.mean(off))
+
+
 def test_mixing_comes_near_its_targets(spark, docs, no_docs):
     rows = [(i, "w " * (1 + i * i % 97), None if i % 10 == 0 else "ab"[i % 3 == 0]) for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
