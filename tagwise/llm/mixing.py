@@ -127,12 +127,13 @@ def mix_to_targets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
 def repeat_by_mix(docs: DataFrame, id_col: str = "doc_id", **mixture) -> DataFrame:
     """The mix itself: every document as often as :func:`mix_to_targets` takes it, with its own columns.
 
-    Of rows that share an id, each comes as often as the one taken most.
+    Of rows that share an id, each comes as often as the one taken most; rows
+    with a null id count as sharing one.
     """
     plan = (mix_to_targets(docs, id_col=id_col, **mixture).where("copies > 0").groupBy(F.col("doc_id").alias("_id"))
             .agg(F.max("copies").alias("_copies")))
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    return (docs.join(plan, F.col(f"`{id_col}`") == F.col("_id"))
+    return (docs.join(plan, F.col(f"`{id_col}`").eqNullSafe(F.col("_id")))
             .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select(*columns))
 
 

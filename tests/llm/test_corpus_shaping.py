@@ -82,6 +82,12 @@ def test_mixing_comes_near_its_targets(spark, docs, no_docs):
     assert len(odd) == docs.count() and odd[4].taken == odd[5].taken == odd[6].size == 0
 
 
+def test_mix_keeps_documents_without_id(spark):
+    rows = spark.createDataFrame([(None, "a b", "s"), (None, "c d e", "s"), (1, "f g", "s")],
+                                 "doc_id long, text string, source string")
+    assert {r.text for r in repeat_by_mix(rows).collect()} == {"a b", "c d e", "f g"}
+
+
 def test_passages_are_found_and_cut(spark, docs, texts, no_docs):
     found = repeated_passages(docs).collect()
     assert {r.doc_id for r in found} == {1, 2, 3, 9, 10}
