@@ -147,4 +147,4 @@ def keep_by_compression(measured: DataFrame, bands: CompressionBands = Compressi
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule verdict and statistics of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return keep_by_compression(saved(measure_texts(docs).drop("text"), "text-measures"))
+    return keep_by_compression(saved(measure_texts(docs).drop("text"), "text-measures")).drop("text_hash")
