@@ -99,6 +99,11 @@ def unit_hash(seed: Column | int, key: Column, part: int = 0) -> Column:
     return F.conv(hexpart, 16, 10).cast("bigint") / F.lit(4294967296.0)
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 # DuckDB forms of the same expressions, used by the reference SQL of the queries.
 SQL_STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in STOP_WORDS) + "]"
 SQL_WS_RUN = "'[ \\t\\n\\x0B\\f\\r]+'"

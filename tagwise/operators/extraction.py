@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.functions.text import content_tokens, drop_stop_words, tokens
@@ -32,6 +32,13 @@ from tagwise.operators.selection import DEFAULT_THRESHOLD, entity_array
 Scorer = Callable[[DataFrame], DataFrame]
 
 
+def _line_tokens(text: Column, bridge: bool) -> Column:
+    """Content tokens; without ``bridge``, with an empty token for each stop word."""
+    if bridge:
+        return content_tokens(text)
+    return F.transform(tokens(text), lambda t: F.when(F.size(drop_stop_words(F.array(t))) > 0, t).otherwise(""))
+
+
 def keyed_lines(lines: DataFrame, id_col: str = "line_id", text_col: str = "query",
                 min_tokens: int = 1, bridge: bool = True) -> DataFrame:
     """``id, key`` for lines with at least ``min_tokens`` content tokens.
@@ -41,13 +48,7 @@ def keyed_lines(lines: DataFrame, id_col: str = "line_id", text_col: str = "quer
     Without ``bridge`` the key keeps an empty token for each stop word, so that
     words on both sides of it are not neighbours.
     """
-    toks = lines.where(F.col(text_col).isNotNull())
-    if not bridge:
-        gapped = F.transform(tokens(F.col(text_col)), lambda t: F.when(F.size(drop_stop_words(F.array(t))) > 0, t)
-                             .otherwise(""))
-        toks = toks.select(id_col, gapped.alias("_t"))
-    else:
-        toks = toks.select(id_col, content_tokens(F.col(text_col)).alias("_t"))
+    toks = lines.where(F.col(text_col).isNotNull()).select(id_col, _line_tokens(F.col(text_col), bridge).alias("_t"))
     if min_tokens > 1:
         toks = toks.where(F.size(F.filter("_t", lambda t: t != "")) >= min_tokens)
     return toks.select(id_col, F.array_join("_t", " ").alias("key"))
@@ -99,9 +100,9 @@ def entity_arrays_per_key(winners: DataFrame) -> DataFrame:
 
 def extract_arrays(lines: DataFrame, scorer: Scorer, policy: str = "gram_order",
                    threshold: float = DEFAULT_THRESHOLD, id_col: str = "line_id",
-                   text_col: str = "query") -> DataFrame:
+                   text_col: str = "query", bridge: bool = True) -> DataFrame:
     """``id, entities`` for every line, including lines with no query (empty array)."""
-    keyed = keyed_lines(lines, id_col, text_col)
+    keyed = keyed_lines(lines, id_col, text_col, bridge=bridge)
     arrays = entity_arrays_per_key(pick_per_key(scored_key_candidates(keyed, scorer), policy, threshold))
-    with_key = lines.select(id_col, F.array_join(content_tokens(F.col(text_col)), " ").alias("key"))
+    with_key = lines.select(id_col, F.array_join(_line_tokens(F.col(text_col), bridge), " ").alias("key"))
     return with_key.join(own_exchange(arrays), "key", "left").select(id_col, "entities")

@@ -20,6 +20,7 @@ from tagwise.operators.evaluation import roc_curve as roc_of
 from tagwise.operators.extraction import extract
 from tagwise.operators.candidates import LINE_GRAMS_SQL
 from tagwise.plans.inputs import load, served_corpus
+from tagwise.session import stored
 
 _ROW = ["name", "category", "n"]
 
@@ -93,9 +94,9 @@ def bayes_scorer(model: NB.NaiveBayesModel):
 
 
 def extract_entities_naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """At most one location and one merchant per search line, with the naive Bayes tagger."""
+    """At most one location and one merchant per search line, with the naive Bayes tagger, written as a table."""
     model = fit_tagger(spark, base_dir)
-    return extract(load(spark, base_dir, "search_lines"), bayes_scorer(model))
+    return stored(extract(load(spark, base_dir, "search_lines"), bayes_scorer(model)), "naive-bayes-entities")
 
 
 # ---------------------------------------------------------------------------

@@ -19,6 +19,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.util import JavaMLReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -243,7 +244,7 @@ def reload_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_path(spark, "models", f"served-reloaded-{model_tag(base_dir)}")
     original.write().overwrite().save(path)
     fresh = spark.newSession()
-    return score_line_grams(fresh, base_dir, PipelineModel.load(path))
+    return score_line_grams(fresh, base_dir, JavaMLReader(PipelineModel).session(fresh).load(path))
 
 
 def _held_out_scores(spark: SparkSession, base_dir: str, model: PipelineModel) -> DataFrame:

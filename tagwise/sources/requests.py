@@ -15,6 +15,7 @@ from tagwise.session import is_file
 from tagwise.sources.tables import SCHEMAS
 
 _PARSE_OPTIONS = {"allowSingleQuotes": "true"}
+_END = 8_105_273_964  # a number that marks the end of a body
 
 
 def request_query(body: Column) -> Column:
@@ -23,10 +24,10 @@ def request_query(body: Column) -> Column:
     The value is parsed as a variant so its JSON type can be checked: numbers,
     booleans, lists and objects are rejected instead of being turned into text.
     """
-    # the body is parsed inside an object of our own, so text after its end makes the whole malformed
-    framed = F.from_json(F.concat(F.lit('{"b":'), body, F.lit(',"e":1}')), "b struct<query: variant>, e int",
-                         _PARSE_OPTIONS)
-    parsed = F.when(framed["e"] == 1, framed["b"]["query"])
+    # the body must be one value and end where it ends: it is parsed as the first of two elements of a list
+    framed = F.from_json(F.concat(F.lit("["), body, F.lit(f",{_END}]")), "array<variant>", _PARSE_OPTIONS)
+    whole = (F.size(framed) == 2) & (F.try_variant_get(F.get(framed, F.lit(1)), "$", "long") == _END)
+    parsed = F.when(whole, F.try_variant_get(F.get(framed, F.lit(0)), "$.query", "variant"))
     return F.when(F.schema_of_variant(parsed) == F.lit("STRING"),
                   F.variant_get(parsed, "$", "string"))
 

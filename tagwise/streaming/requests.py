@@ -23,6 +23,9 @@ with the number of requests ever seen.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +41,9 @@ from tagwise.sources.requests import read_requests, request_query
 from tagwise.sources.tables import table_path
 
 
+BatchWriter = Callable[[DataFrame, int], None]
+
+
 def request_entities(requests: DataFrame, scorer: Scorer) -> DataFrame:
     """``request_id, entities``: one JSON entity array per distinct request id.
 
@@ -58,12 +64,41 @@ def batch_writer(scorer: Scorer, output_path: str):
     return write
 
 
+def timed(write: BatchWriter, timings_path: str) -> BatchWriter:
+    """The same ``foreachBatch`` function, which also stores rows and seconds of each micro-batch.
+
+    The seconds end when the micro-batch has written its output. A replayed
+    micro-batch replaces its own row.
+    """
+    def measure(batch: DataFrame, batch_id: int) -> None:
+        start = time.monotonic()
+        write(batch, batch_id)
+        seconds = time.monotonic() - start
+        (batch.agg(F.count("*").alias("requests")).select(F.lit(batch_id).cast("long").alias("batch_id"), "requests",
+                                                          F.lit(seconds).alias("seconds"))
+         .write.mode("overwrite").parquet(f"{timings_path.rstrip('/')}/batch={batch_id}"))
+    return measure
+
+
+def batch_timings(spark: SparkSession, timings_path: str) -> DataFrame:
+    """``batch_id, requests, seconds`` of every micro-batch so far."""
+    schema = "batch_id bigint, requests bigint, seconds double"
+    if not path_exists(spark, timings_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(timings_path).select("batch_id", "requests", "seconds")
+
+
 def start_tagging_stream(spark: SparkSession, requests_path: str, scorer: Scorer, output_path: str,
                          checkpoint_path: str, max_files_per_trigger: int | None = None,
-                         processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start the stream; with no ``processing_time`` it drains what is there now and stops."""
+                         processing_time: str | None = None, name: str | None = None,
+                         timings_path: str | None = None) -> StreamingQuery:
+    """Start the stream; with no ``processing_time`` it drains what is there now and stops.
+
+    With ``timings_path`` it also reports each micro-batch, see :func:`batch_timings`.
+    """
     stream = read_requests(spark, requests_path, stream=True, max_files_per_trigger=max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(batch_writer(scorer, output_path))
+    write = batch_writer(scorer, output_path)
+    writer = (stream.writeStream.foreachBatch(timed(write, timings_path) if timings_path else write)
               .option("checkpointLocation", checkpoint_path))
     if name:
         writer = writer.queryName(name)
@@ -80,14 +115,24 @@ def tagged_requests(spark: SparkSession, output_path: str) -> DataFrame:
     return out.groupBy("request_id").agg(F.min("entities").alias("entities"))
 
 
-def run_to_end(spark: SparkSession, requests_path: str, scorer: Scorer, output_path: str,
-               checkpoint_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain every request present now (resuming from the checkpoint) and return the result table."""
-    query = start_tagging_stream(spark, requests_path, scorer, output_path, checkpoint_path,
-                                 max_files_per_trigger)
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
-        raise RuntimeError(f"tagging stream failed: {query.exception()}")
+        raise RuntimeError(f"stream failed: {query.exception()}")
+
+
+def drain(stream: DataFrame, write: BatchWriter, checkpoint_path: str) -> None:
+    """Hand every row that is there now to ``write`` in micro-batches, resuming from the checkpoint."""
+    _finish(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
+            .trigger(availableNow=True).start())
+
+
+def run_to_end(spark: SparkSession, requests_path: str, scorer: Scorer, output_path: str,
+               checkpoint_path: str, max_files_per_trigger: int | None = None,
+               timings_path: str | None = None) -> DataFrame:
+    """Drain every request present now (resuming from the checkpoint) and return the result table."""
+    _finish(start_tagging_stream(spark, requests_path, scorer, output_path, checkpoint_path,
+                                 max_files_per_trigger, timings_path=timings_path))
     return tagged_requests(spark, output_path)
 
 

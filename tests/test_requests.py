@@ -24,7 +24,16 @@ BODIES = [
     ('["query", "pizza"]', None),
     ('{"query": "x"} trailing', None),
     ('{"query": "x"}}', None),
-    ('{"query": "x"}, "y": {"query": "z"}', "x"),
+    ('{"query": "x"}, "y": {"query": "z"}', None),
+    ('{"query": "x"}, "z": 0', None),
+    ('{"query": "x"}, {"query": "y"}', None),
+    ('{"query": "x"}, 7], [{"query": "x"}', None),
+    ('{"query": "x"}{"query": "y"}', None),
+    ('{"query": "x",}', None),
+    ('[{"query": "x"}]', None),
+    ('"query"', None),
+    ('7', None),
+    (' \n{"query": " x "} ', " x "),
     ("", None),
     (None, None),
     ("{'query': 'joe's pizza'}", None),
