@@ -1,15 +1,16 @@
 """Near-duplicate vectors by E8 lattice hashing.
 
-Unit vectors are projected to eight random dimensions in several tables, and the
-closest point of the E8 lattice is a vector's cell. Close vectors fall into the
+Unit vectors are projected to eight random dimensions at a time, and the closest
+point of the E8 lattice is noted. Several such points make a vector's cell in one
+table, so unrelated vectors rarely share one. Close vectors fall into the
 same or a neighbouring cell in most tables, so each vector looks into its own
 cell and the neighbours nearest to it, and cosines are computed for what it
 finds there.
 
 Large groups of copies are folded first: vectors within half the linking angle
 of one leader are all linked with each other, so such a class is counted, not
-compared pair by pair. Classes meet other classes through their leaders, and only
-where the angles leave it open are members compared one by one.
+compared pair by pair. Classes that meet are compared by their leaders, and each member
+with the other class's leader. Only where the angles leave it open are members compared one by one.
 """
 
 from __future__ import annotations
@@ -57,32 +58,45 @@ def _cell_keys(points: np.ndarray, table: int) -> np.ndarray:
     return value
 
 
-def _cells(vectors: pa.Array, tables: int, probes: int, cell: float, seed: int) -> pa.Array:
-    """For every unit vector, per table: its own cell, then the neighbours nearest to it."""
-    count = len(vectors)
-    kind = pa.list_(pa.int64())
-    if not count:
-        return pa.array([], kind)
-    x = vectors.flatten().to_numpy().reshape(count, -1)
-    keys = np.empty((count, tables, probes + 1), dtype=np.uint64)
-    for table in range(tables):
-        directions = np.random.default_rng([seed, table]).standard_normal((x.shape[1], 8)) / cell
-        shift = np.random.default_rng([seed, table, 1]).random(8) * 2
-        y = x @ directions + shift
-        own = closest_lattice_point(y)
-        keys[:, table, 0] = _cell_keys(own, table)
-        toward = (y - own) @ _NEIGHBOURS.T
-        nearest = np.argpartition(-toward, probes, axis=1)[:, :probes] if probes else np.zeros((count, 0), int)
-        for k in range(probes):
-            keys[:, table, k + 1] = _cell_keys(own + _NEIGHBOURS[nearest[:, k]], table)
-    flat = as_signed(keys.reshape(-1))
-    return pa.ListArray.from_arrays(pa.array(np.arange(count + 1, dtype=np.int32) * tables * (probes + 1)), pa.array(flat))
+def _cells(vectors: pa.Array, tables: int, points: int, probes: int, cell: float, seed: int) -> pa.Array:
+    """For every unit vector, per table: its own cell, then the neighbours nearest to it.
+
+    A neighbour differs in one of the ``points`` lattice points that make a cell.
+    """
+    ends = vectors.offsets.to_numpy()
+    length, values = np.diff(ends), vectors.values.to_numpy()
+    keys = np.empty((len(vectors), tables, probes + 1), dtype=np.uint64)
+    for size in np.unique(length).tolist():  # vectors of different lengths never share a cell
+        rows = np.flatnonzero(length == size)
+        x = values[ends[rows][:, None] + np.arange(size)]
+        for table in range(tables):
+            own, parts, toward = [], [], []
+            for point in range(points):
+                pick = np.random.default_rng([seed, table, point, size])
+                y = x @ (pick.standard_normal((size, 8)) / cell) + 2 * pick.random(8)
+                own.append(closest_lattice_point(y))
+                parts.append(_cell_keys(own[-1], table * points + point))
+                toward.append((y - own[-1]) @ _NEIGHBOURS.T)
+            whole = np.sum(parts, axis=0, dtype=np.uint64) + np.uint64(size)
+            keys[rows, table, 0] = mix64(whole)
+            nearest = np.argpartition(-np.concatenate(toward, axis=1), probes, axis=1)[:, :probes]
+            for k, (point, way) in enumerate(zip(nearest.T // len(_NEIGHBOURS), nearest.T % len(_NEIGHBOURS)), 1):
+                for changed in range(points):
+                    at = np.flatnonzero(point == changed)
+                    moved = _cell_keys(own[changed][at] + _NEIGHBOURS[way[at]], table * points + changed)
+                    keys[rows[at], table, k] = mix64(whole[at] - parts[changed][at] + moved)
+    starts = np.arange(len(vectors) + 1, dtype=np.int32) * tables * (probes + 1)
+    return pa.ListArray.from_arrays(pa.array(starts), pa.array(as_signed(keys.reshape(-1))))
 
 
 def _dot(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
 
+def _angle(a: str, b: str) -> Column:
+    return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _dot(a, b))))
+
+
 def _unit(vector: Column) -> Column:
     """The vector at length 1 in double precision; null when it has no direction."""
     wide = vector.cast("array<double>")
@@ -92,8 +106,8 @@ def _unit(vector: Column) -> Column:
 
 
 def near_vector_groups(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str = "embedding",
-                       cosine: float = 0.9, tables: int = 12, probes: int = 12, cell: float = 1.0,
-                       folding_rounds: int = 3, seed: int = 17) -> DataFrame:
+                       cosine: float = 0.9, tables: int = 16, points: int = 3, probes: int = 12,
+                       cell: float = 2.2, folding_rounds: int = 3, seed: int = 17) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine``.
 
     Returns ``id, n_links, component_id, kept`` for every row: how many other
@@ -105,27 +119,21 @@ def near_vector_groups(vectors: DataFrame, *, id_col: str = "vec_id", vector_col
     """
     @F.arrow_udf("array<long>")
     def cells(unit: pa.Array) -> pa.Array:
-        return _cells(unit, tables, probes, cell, seed)
+        return _cells(unit, tables, points, probes, cell, seed)
 
     rows = vectors.select(F.col(f"`{id_col}`").alias("id"), _unit(F.col(f"`{vector_col}`")).alias("v"))
     usable = rows.where("id is not null and v is not null").dropDuplicates(["id"])
-    dims = [r[0] for r in usable.select(F.size("v")).distinct().collect()]
-    parts = [saved(usable.where(F.size("v") == d).select("id", "v", cells("v").alias("cells")), "vector-cells") for d in dims]
+    placed = saved(usable.select("id", "v", cells("v").alias("cells")), "vector-cells")
     own_cells = F.filter("cells", lambda _, i: i % (probes + 1) == 0)
-    result = rows.select("id").withColumn("n_links", F.lit(0).cast("long")).withColumn("component_id", F.col("id"))
-    found = [_linked(p, own_cells, cosine, min(folding_rounds, tables)) for p in parts]
-    if found:
-        linked = found[0]
-        for more in found[1:]:
-            linked = linked.union(more)
-        result = rows.select("id").join(linked, "id", "left").select(
-            "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-            F.coalesce("component_id", "id").alias("component_id"))
+    linked = _linked(placed, own_cells, cosine, min(folding_rounds, tables))
+    result = rows.select("id").join(linked, "id", "left").select(
+        "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component_id", "id").alias("component_id"))
     return result.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
 
 
 def _linked(points: DataFrame, own_cells: Column, cosine: float, folding_rounds: int) -> DataFrame:
-    """``id, n_links, component_id`` of the vectors of one length."""
+    """``id, n_links, component_id`` of vectors with their cells."""
     vector = points.select("id", "v")
     angle = math.acos(cosine)
     safe = math.cos(angle / 2) + 1e-9
@@ -146,33 +154,35 @@ def _linked(points: DataFrame, own_cells: Column, cosine: float, folding_rounds:
     single = vector.select("id").join(members.select("id").union(leaders), "id", "left_anti")
     classes = saved(members.union(leaders.union(single).select("id", F.col("id").alias("leader"), F.lit(1.0).alias("cos"))),
                     "vector-classes")
-    of_class = classes.groupBy("leader").agg(F.count("*").alias("size"), F.max(F.acos("cos")).alias("radius"))
-
-    # meet: a vector looks for classes that have a member in a cell it looks into
-    stands = (points.join(classes, "id").select("leader", F.explode(own_cells).alias("cell")).distinct())
-    looks = points.join(classes, "id").select("id", F.col("leader").alias("own"), F.explode("cells").alias("cell"))
-    met = looks.join(stands, "cell").where("own <> leader").select("id", "leader").distinct()
-    led = of_class.join(vector.select(F.col("id").alias("leader"), F.col("v").alias("lv")), "leader")
-    apart = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _dot("v", "lv"))))
-    met = saved(met.join(vector, "id").join(led, "leader").withColumn("apart", apart)
-                .where(F.col("apart") - F.col("radius") <= angle + 1e-9).select("id", "leader", "size", "radius", "apart"),
-                "met-classes")
-    sure = F.col("apart") + F.col("radius") <= angle - 1e-9
-    open_pairs = (met.where(~sure).select("id", "leader").join(classes.select(F.col("id").alias("other"), "leader"), "leader")
-                  .join(vector, "id").join(vector.select(F.col("id").alias("other"), F.col("v").alias("lv")), "other")
-                  .where(_dot("v", "lv") >= cosine).select(F.explode(F.array(
-                      F.struct(F.col("id").alias("id"), F.col("other").alias("other")),
-                      F.struct(F.col("other").alias("id"), F.col("id").alias("other")))).alias("p")).select("p.*"))
-    # a class that was met for sure need not be met by both sides: count each side's members from the other's view
-    single_links = saved(open_pairs.join(classes.select(F.col("id").alias("other"), F.col("leader").alias("of")), "other")
-                         .join(met.where(sure).select("id", F.col("leader").alias("of")), ["id", "of"], "left_anti")
-                         .select("id", "other").distinct(), "single-links")
+    of_class = saved(classes.groupBy("leader").agg(F.count("*").alias("size"), F.max(F.acos("cos")).alias("radius"))
+                     .join(vector.select(F.col("id").alias("leader"), F.col("v").alias("lv")), "leader"), "class-leaders")
+
+    # meet: one class looks into a cell where another has a member, and their leaders are close enough
+    members = points.join(classes, "id").select("leader", "cells")
+    stands = members.select("leader", F.explode(own_cells).alias("cell")).distinct()
+    looks = members.select(F.col("leader").alias("other"), F.explode("cells").alias("cell")).distinct()
+    pairs = looks.join(stands, "cell").where("leader <> other").select(
+        F.least("leader", "other").alias("a"), F.greatest("leader", "other").alias("b")).distinct()
+    a, b = (of_class.select(F.col("leader").alias(x), F.col("radius").alias(f"radius_{x}"), F.col("lv").alias(f"v_{x}"))
+            for x in "ab")
+    pairs = saved(pairs.join(a, "a").join(b, "b").where(
+        _angle("v_a", "v_b") - F.col("radius_a") - F.col("radius_b") <= angle + 1e-9).select("a", "b"), "met-classes")
+
+    # both sides count: every member is compared with the leader of the class that its own has met
+    both = pairs.select(F.col("a").alias("own"), F.col("b").alias("leader")).union(pairs.select("b", "a"))
+    met = (both.join(classes.select("id", F.col("leader").alias("own")), "own").join(vector, "id").join(of_class, "leader")
+           .withColumn("apart", _angle("v", "lv")).where(F.col("apart") - F.col("radius") <= angle + 1e-9))
+    met = saved(met.select("id", "leader", "size", (F.col("apart") + F.col("radius") <= angle - 1e-9).alias("sure")), "met-members")
+    single = saved(met.where("not sure").select("id", "leader")
+                   .join(classes.select(F.col("id").alias("other"), "leader"), "leader").join(vector, "id")
+                   .join(vector.select(F.col("id").alias("other"), F.col("v").alias("lv")), "other")
+                   .where(_dot("v", "lv") >= cosine).select("id", "other"), "single-links")
     counts = (classes.join(of_class, "leader").select("id", (F.col("size") - 1).alias("n"))
-              .union(met.where(sure).select("id", F.col("size").alias("n")))
-              .union(single_links.groupBy("id").agg(F.count("*").alias("n")))
+              .union(met.where("sure").select("id", F.col("size").alias("n")))
+              .union(single.groupBy("id").agg(F.count("*").alias("n")))
               .groupBy("id").agg(F.sum("n").alias("n_links")))
     links = (classes.select(F.col("id").alias("a"), F.col("leader").alias("b"))
-             .union(met.where(sure).select("id", "leader")).union(single_links))
+             .union(met.where("sure").select("id", "leader")).union(single))
     return counts.join(connected_components(links), "id", "left").select(
         "id", "n_links", F.coalesce("component_id", "id").alias("component_id"))
 

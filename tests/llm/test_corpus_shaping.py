@@ -150,6 +150,21 @@ def test_vectors_against_all_cosines(spark):
     assert near_vector_groups(table.limit(0)).count() == 0
 
 
+def test_links_count_for_both_vectors(spark):
+    pick = np.random.default_rng(9)
+    a = pick.standard_normal((1200, 64))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    side = pick.standard_normal(a.shape)
+    side -= (side * a).sum(axis=1)[:, None] * a
+    side /= np.linalg.norm(side, axis=1)[:, None]
+    b = 0.901 * a + np.sqrt(1 - 0.901 ** 2) * side
+    rows = [(k * 5000 + i, v.tolist()) for k, part in enumerate((a, b)) for i, v in enumerate(part)]
+    got = {r.id: r for r in near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert all(got[i].n_links == got[5000 + i].n_links <= 1 for i in range(1200))
+    assert sum(got[i].n_links for i in range(1200)) >= 0.95 * 1200
+    assert all(got[5000 + i].component_id == (i if got[i].n_links else 5000 + i) for i in range(1200))
+
+
 def test_lattice_points_are_the_closest(spark):
     x = np.random.default_rng(2).random((2000, 8)) * 4
     points = closest_lattice_point(x)
