@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.llm.tables import in_test_fold, read_table, unit_hash, with_columns_of
@@ -25,18 +25,18 @@ from tagwise.llm.words import find_words, text_slices
 UNKNOWN = "und"
 GRAM_SIZES = (5, 4, 3, 2, 1)
 #: A word: letters with their combining marks, also around an apostrophe. Java's syntax.
-LETTERS = r"[\p{L}\p{M}]+(?:['’][\p{L}\p{M}]+)*"
+LETTERS = r"\p{L}[\p{L}\p{M}]*(?:['’][\p{L}\p{M}]+)*"
 _MAX_REMEMBERED = 200_000
 
 
-def _letter_ranges() -> str:
-    """What Java calls ``\\p{L}\\p{M}``, as ranges for a character class of Python."""
-    is_letter = np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(sys.maxunicode + 1)])
+def _letter_ranges(kinds: str) -> str:
+    """Characters of some general categories, as ranges for a character class of Python."""
+    is_letter = np.array([unicodedata.category(chr(c))[0] in kinds for c in range(sys.maxunicode + 1)])
     edges = np.flatnonzero(np.diff(is_letter)) + 1
     return "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-_LETTERS = re.compile(LETTERS.replace(r"\p{L}\p{M}", _letter_ranges()))
+_LETTERS = re.compile(LETTERS.replace(r"\p{L}\p{M}", _letter_ranges("LM")).replace(r"\p{L}", f"[{_letter_ranges('L')}]"))
 
 
 @dataclass
@@ -109,26 +109,21 @@ def _log_shares(counts: list[Counter], least: int) -> tuple[list[str], np.ndarra
 
 
 def train_language_model(examples: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                         lang_col: str = "lang", texts_per_language: int = 2000, words_per_language: int = 20_000,
-                         max_languages: int = 250, seed: int = 3) -> LanguageModel:
+                         lang_col: str = "lang", texts_per_language: int = 2000, seed: int = 3) -> LanguageModel:
     """Learn from texts with a known language.
 
     About ``texts_per_language`` texts, chosen by a hash of the id, are counted
-    for each language, and their ``words_per_language`` most frequent words are
-    kept, for the ``max_languages`` most frequent languages at most, which bounds
-    the model. Rows without language or text teach nothing;
+    for each language, which bounds the model; every word of them is
+    kept. Rows without language or text teach nothing;
     with no examples at all every text is ``und``.
     """
     known = examples.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").cast("string").alias("_text"),
                             F.col(f"`{lang_col}`").cast("string").alias("_lang")).where("_lang is not null")
-    totals = (known.groupBy("_lang").count().orderBy(F.desc("count"), "_lang").limit(max_languages)
-              .select("_lang", (F.lit(float(texts_per_language)) / F.col("count")).alias("_share")))
+    totals = known.groupBy("_lang").count().select("_lang", (F.lit(float(texts_per_language)) / F.col("count")).alias("_share"))
     sample = known.join(F.broadcast(totals), "_lang").where(unit_hash(F.col("_id"), seed=seed) < F.col("_share"))
     counted = (sample.select("_lang", F.explode(F.regexp_extract_all(F.lower("_text"), F.lit(LETTERS), 0)).alias("_word"))
                .groupBy("_lang", "_word").agg(F.count("*").alias("_n")))
-    by_count = Window.partitionBy("_lang").orderBy(F.desc("_n"), "_word")
-    top = (counted.withColumn("_rank", F.row_number().over(by_count)).where(F.col("_rank") <= words_per_language)
-           .select("_lang", "_word", "_n").orderBy("_lang", "_rank").collect())
+    top = counted.orderBy("_lang", "_word").collect()
     top = [(lang, unicodedata.normalize("NFC", word), n) for lang, word, n in top]
     languages = sorted({lang for lang, _, _ in top})
     column = {lang: i for i, lang in enumerate(languages)}

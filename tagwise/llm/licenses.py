@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.llm.tables import read_table
+from tagwise.llm.tables import free_names, read_table
 from tagwise.llm.words import TextSlice, Words, find_words, gram_hashes, text_slices
 
 #: Usual notices and permission texts, by SPDX identifier.
@@ -142,8 +142,9 @@ def find_licenses(docs: DataFrame, text_col: str = "text", templates: tuple[tupl
 
     new = ["license", "coverage", "start", "end"]
     kept = [f"`{c}`" for c in docs.columns if c != text_col and c.lower() not in new]
-    found = docs.select(*kept, F.explode(scan(F.col(f"`{text_col}`").cast("string"))).alias("_found"))
-    return found.select(*kept, *[F.col("_found")[c].alias(c) for c in new])
+    notice, = free_names(docs, "notice")
+    found = docs.select(*kept, F.explode(scan(F.col(f"`{text_col}`").cast("string"))).alias(notice))
+    return found.select(*kept, *[F.col(notice)[c].alias(c) for c in new])
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

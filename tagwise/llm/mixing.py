@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagwise.llm.tables import WORD, read_table, saved, unit_hash
+from tagwise.llm.tables import WORD, free_names, read_table, saved, unit_hash
 
 GROUP = 32
 
@@ -130,11 +130,12 @@ def repeat_by_mix(docs: DataFrame, id_col: str = "doc_id", **mixture) -> DataFra
     Of rows that share an id, each comes as often as the one taken most; rows
     with a null id count as sharing one.
     """
-    plan = (mix_to_targets(docs, id_col=id_col, **mixture).where("copies > 0").groupBy(F.col("doc_id").alias("_id"))
-            .agg(F.max("copies").alias("_copies")))
+    key, copies, copy = free_names(docs, "id", "copies", "copy")
+    plan = (mix_to_targets(docs, id_col=id_col, **mixture).where("copies > 0").groupBy(F.col("doc_id").alias(key))
+            .agg(F.max("copies").alias(copies)))
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    return (docs.join(plan, F.col(f"`{id_col}`").eqNullSafe(F.col("_id")))
-            .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select(*columns))
+    return (docs.join(plan, F.col(f"`{id_col}`").eqNullSafe(F.col(key)))
+            .select(*columns, F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copy)).select(*columns))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

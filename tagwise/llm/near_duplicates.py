@@ -199,12 +199,13 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
                      "equal-sets")
     copies = standing.where("id <> rep").select(F.col("id").alias("a"), F.col("rep").alias("b"))
 
-    # segments that several documents share
+    # segments that several documents share; equal sets have equal ones, so only the first of them is asked
     in_bucket = Window.partitionBy("key")
-    shared = (known.select("id", F.explode("segments").alias("key"))
+    again = copies.select(F.col("a").alias("id"))
+    again = F.broadcast(again) if again.count() <= MAX_BROADCAST_IDS else again
+    shared = (known.select("id", "segments").join(again, "id", "left_anti").select("id", F.explode("segments").alias("key"))
               .withColumn("_low", F.min("id").over(in_bucket)).withColumn("_high", F.max("id").over(in_bucket))
-              .where("_low < _high").select("key", "id"))
-    shared = shared.join(standing, "id").select("key", F.col("rep").alias("id")).distinct()
+              .where("_low < _high").select("key", "id").distinct())
     shared = saved(shared.withColumn("members", F.count("*").over(in_bucket)).where("members > 1"), "shared-segments")
 
     # first compare each document with the one of its bucket that shares most with others

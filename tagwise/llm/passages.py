@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagwise.llm.tables import read_table, saved
+from tagwise.llm.tables import free_names, read_table, saved
 from tagwise.llm.words import as_signed, find_words, gram_hashes, text_slices
 
 MAX_BROADCAST_IDS = 1_000_000
@@ -77,31 +77,38 @@ def _best_chains(x: np.ndarray, y: np.ndarray, n: np.ndarray, gap_cost: float, m
 
     The value of a chain is its words less ``gap_cost`` for every word skipped.
     With runs taken in the order of ``x``, the best predecessor is a maximum over
-    smaller ends in ``y``, kept in a Fenwick tree.
+    smaller ends in ``y``, kept in a Fenwick tree. There is a tree for every
+    ``max_gap`` words of both texts, so that a long chain far away does not hide
+    a near one.
     """
-    ends = np.unique(y + n)
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(ends) + 1)
-    places, reach = np.searchsorted(ends, y + n) + 1, np.searchsorted(ends, y, "right")
+    trees: dict[tuple[int, int], list[tuple[float, int]]] = {}
     before = [-1] * len(x)
     waiting: list[tuple[int, int, float]] = []
+    places = list(zip(x.tolist(), y.tolist(), n.tolist()))
     for i in np.argsort(x, kind="stable").tolist():
-        ready = [w for w in waiting if w[0] <= x[i]]
-        waiting = [w for w in waiting if w[0] > x[i]]
-        for _, j, value in ready:
-            at = places[j]
-            while at < len(tree):
+        at_x, at_y, words = places[i]
+        ready = [w for w in waiting if w[0] <= at_x]
+        waiting = [w for w in waiting if w[0] > at_x]
+        for end_x, j, value in ready:
+            block, at = divmod(places[j][1] + places[j][2], max_gap)
+            tree = trees.setdefault((end_x // max_gap, block), [(-np.inf, -1)] * (max_gap + 1))
+            at += 1
+            while at <= max_gap:
                 tree[at] = max(tree[at], (value, j))
                 at += at & -at
-        best, at = (-np.inf, -1), reach[i]
-        while at > 0:
-            best = max(best, tree[at])
-            at -= at & -at
-        j, value = best[1], float(n[i])
-        if j >= 0 and max(x[i] - x[j] - n[j], y[i] - y[j] - n[j]) <= max_gap:
-            joined = best[0] - gap_cost * (x[i] + y[i]) + n[i]
-            if joined > value:
-                before[i], value = j, joined
-        waiting.append((int(x[i] + n[i]), i, value + gap_cost * (x[i] + n[i] + y[i] + n[i])))
+        best = (-np.inf, -1)
+        block, place = divmod(at_y, max_gap)
+        for key in ((at_x // max_gap - older, block - lower) for older in (0, 1) for lower in (0, 1)):
+            if tree := trees.get(key):
+                at = place + 1 if key[1] == block else max_gap
+                while at > 0:
+                    best = max(best, tree[at])
+                    at -= at & -at
+        value = float(words)
+        joined = best[0] - gap_cost * (at_x + at_y) + words
+        if joined > value:
+            before[i], value = best[1], joined
+        waiting.append((at_x + words, i, value + gap_cost * (at_x + at_y + 2 * words)))
     chains: dict[int, list[int]] = {}
     head: dict[int, int] = {}
     for i in np.argsort(x, kind="stable").tolist():
@@ -381,11 +388,13 @@ def cut_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", t
             kept.append(left if left.strip() else None)
         return pa.array(kept, pa.string())
 
-    cuts = (passages.where("not first").groupBy(F.col("doc_id").alias("_id"))
-            .agg(F.collect_list(F.struct("start", "n_words")).alias("_cuts")))
-    cut = docs.join(cuts, F.col(f"`{id_col}`") == F.col("_id"), "left")
-    changed = F.when(F.col("_cuts").isNull(), F.col(f"`{text_col}`")).otherwise(without(F.col(f"`{text_col}`"), "_cuts"))
-    return (cut.withColumn(text_col, changed).where(F.col("_cuts").isNull() | F.col(f"`{text_col}`").isNotNull())
+    key, spans = free_names(docs, "id", "cuts")
+    cuts = (passages.where("not first").groupBy(F.col("doc_id").alias(key))
+            .agg(F.collect_list(F.struct("start", "n_words")).alias(spans)))
+    cut = docs.join(cuts, F.col(f"`{id_col}`") == F.col(key), "left")
+    text = F.col(f"`{text_col}`")
+    changed = F.when(F.col(spans).isNull(), text).otherwise(without(text, spans))
+    return (cut.withColumn(text_col, changed).where(F.col(spans).isNull() | text.isNotNull())
             .select(*[f"`{c}`" for c in docs.columns]))
 
 

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.llm.tables import in_test_fold, read_table, unit_hash, with_columns_of
+from tagwise.llm.tables import in_test_fold, read_table, saved, unit_hash, with_columns_of
 
 CHUNK_BYTES = 1024
 DICTIONARY_BYTES = 112_640
@@ -76,52 +76,60 @@ def _fit_curve(features: np.ndarray, labels: np.ndarray) -> tuple[float, float,
     return float(w[0]), float(w[1]), float(w[2])
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """A dictionary from chunks spread evenly over each text."""
-    pieces = []
-    for text in texts:
-        data = text.encode()
-        chunks = [data[at:at + CHUNK_BYTES] for at in range(0, len(data), CHUNK_BYTES)]
-        pieces += [chunks[i] for i in sorted({*np.linspace(0, len(chunks) - 1, CHUNKS_PER_TEXT).astype(int)})]
+def _dictionary(chunks: list[bytes]) -> bytes:
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, chunks).as_bytes()
     except zstandard.ZstdError:  # too few examples to select from: they are the dictionary
-        return b"".join(pieces)[-DICTIONARY_BYTES:]
+        return b"".join(chunks)[-DICTIONARY_BYTES:]
+
+
+def _features(text: Column, model: CompressionModel) -> Column:
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        pair = model.compressors()
+        return pa.array([_differences(t.as_py(), pair) for t in texts], pa.list_(pa.float64()))
+
+    return features(text)
 
 
 def train_compression_model(examples: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
                             text_col: str = "text", label_col: str = "quality", texts_per_label: int = 3000,
-                            bytes_per_text: int = 65_536, seed: int = 7) -> CompressionModel:
+                            seed: int = 7) -> CompressionModel:
     """Fit dictionaries and curve on a bounded sample of labelled texts.
 
     ``texts_per_label`` bounds the sample of each label (about: rows are chosen
-    by a hash of the id) and ``bytes_per_text`` what one very long text may give,
-    taken from its middle. Labels are 0 and 1; other labels, null ids and empty
-    texts are passed over. With fewer than two usable texts of either label the
-    model scores every text by the share of label 1.
+    by a hash of the id). Half of it gives the dictionaries a few chunks each, spread evenly
+    over the whole text; the other half, measured whole, gives the curve. Labels are 0 and 1; other labels,
+    null ids and empty texts are passed over, and an id with both labels counts as 0. With too few usable
+    texts of either label the model scores every text by the share of label 1.
     """
-    known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).where(
-        "_id is not null and _label in (0, 1)")
-    count = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
-    share = F.when(F.col("_label") == 1, min(1.0, texts_per_label / max(1, count.get(1, 0)))).otherwise(
+    known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+             .where("id is not null and label in (0, 1)").groupBy("id").agg(F.min("label").alias("label")))
+    count = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    share = F.when(F.col("label") == 1, min(1.0, texts_per_label / max(1, count.get(1, 0)))).otherwise(
         min(1.0, texts_per_label / max(1, count.get(0, 0))))
-    chosen = known.where(unit_hash(F.col("_id"), seed=seed) < share).dropDuplicates(["_id"])
+    order = unit_hash(F.col("id"), seed=seed)
+    chosen = known.where(order < share).select("id", "label", order.alias("place")).orderBy("label", "place")
+    halves = labels.sparkSession.createDataFrame([(*r, i % 2) for i, r in enumerate(chosen.collect())],
+                                                 chosen.schema.add("half", "integer"))
     text = F.col(f"`{text_col}`").cast("string")
-    middle = F.greatest(F.lit(1), ((F.length(text) - bytes_per_text) / 2).cast("int"))
-    sample = (examples.select(F.col(f"`{id_col}`").alias("_id"), F.substring(text, middle, F.lit(bytes_per_text)).alias("_text"))
-              .join(F.broadcast(chosen), "_id").where("length(_text) > 0")
-              .select("_label", "_text", unit_hash(F.col("_id"), seed=seed + 1).alias("_order")).collect())
-    rows = sorted((r["_order"], r["_label"], r["_text"]) for r in sample)
-    sets = {label: [t for _, k, t in rows if k == label] for label in (0, 1)}
-    if min(len(s) for s in sets.values()) < 2:
-        total = sum(count.values())
-        rate = min(max((count.get(1, 0) + 1) / (total + 2), 0.01), 0.99)
+    sample = saved(examples.select(F.col(f"`{id_col}`").alias("id"), text.alias("text")).join(F.broadcast(halves), "id")
+                   .where("length(text) > 0"), "labelled-texts")
+
+    last = F.ceil(F.length("text") / CHUNK_BYTES) - 1
+    numbers = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(CHUNKS_PER_TEXT - 1)), lambda i: F.floor(
+        i * last / (CHUNKS_PER_TEXT - 1)).cast("int")))
+    chunks = (sample.where("half = 0").select("label", "place", "text", F.explode(numbers).alias("number"))
+              .select("label", "place", "number", F.substring("text", F.col("number") * CHUNK_BYTES + 1, F.lit(CHUNK_BYTES)))
+              .collect())
+    pieces = {k: [r[3].encode() for r in sorted(chunks) if r[0] == k] for k in (0, 1)}
+    built = CompressionModel(*(_dictionary(pieces[k]) if pieces[k] else b"" for k in (1, 0)), (0.0, 0.0, 0.0))
+    rest = sorted(sample.where("half = 1").select("label", _features(F.col("text"), built)).collect())
+    if not (all(pieces.values()) and {r[0] for r in rest} == {0, 1}):
+        rate = min(max((count.get(1, 0) + 1) / (sum(count.values()) + 2), 0.01), 0.99)
         return CompressionModel(b"", b"", (0.0, 0.0, float(np.log(rate / (1 - rate)))))
-    built = CompressionModel(*(_dictionary(sets[k][::2]) for k in (1, 0)), (0.0, 0.0, 0.0))
-    pair = built.compressors()
-    rest = [(t, k) for k in (0, 1) for t in sets[k][1::2]]
-    features = np.array([_differences(t, pair) for t, _ in rest])
-    return CompressionModel(built.good, built.bad, _fit_curve(features, np.array([float(k) for _, k in rest])))
+    curve = _fit_curve(np.array([r[1] for r in rest]), np.array([float(r[0]) for r in rest]))
+    return CompressionModel(built.good, built.bad, curve)
 
 
 def quality_score(text: Column, model: CompressionModel) -> Column:

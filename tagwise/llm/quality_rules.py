@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.llm.tables import read_table, saved, with_columns_of
+from tagwise.llm.tables import free_names, read_table, saved, with_columns_of
 from tagwise.llm.words import WORD_BYTE, as_signed, find_words, gram_hashes, mix64, sum_by_row, text_slices
 
 FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
@@ -83,9 +83,12 @@ def _ratios(data: np.ndarray, bands: CompressionBands, packer: zstandard.ZstdCom
         return 1.0, 0.0
     ratio = size / len(packer.compress(data))
     bad = judged = 0
-    for at in range(0, size, bands.chunk_bytes):
-        piece = data[at:at + bands.chunk_bytes]
-        if 2 * len(piece) < bands.chunk_bytes:
+    edges = [*range(0, size, bands.chunk_bytes), size]
+    if len(edges) > 2 and 2 * (size - edges[-2]) < bands.chunk_bytes:
+        del edges[-2]  # a short end belongs to the chunk before it
+    for at, end in zip(edges[:-1], edges[1:]):
+        piece = data[at:end]
+        if 2 * len(piece) < bands.chunk_bytes:  # a text too short for a chunk is judged as a whole
             continue
         judged += len(piece)
         bad += len(piece) * (not bands.chunk[0] <= len(piece) / len(packer.compress(piece)) <= bands.chunk[1])
@@ -131,13 +134,14 @@ def keep_by_compression(measured: DataFrame, bands: CompressionBands = Compressi
     corpus, saved or cached: it is read twice. Each distinct text counts once, so
     copies do not move the limits. Equal texts get equal verdicts.
     """
-    low, high = F.col("_quarters")[0], F.col("_quarters")[1]
+    lowest, highest = free_names(measured, "lowest", "highest")
+    low, high = F.col("quarters")[0], F.col("quarters")[1]
     width = F.greatest(high - low, high * bands.least_width) * bands.spread
     texts = measured.where(~F.col("base_failed")).groupBy("length_range", "text_hash").agg(F.first("ratio").alias("ratio"))
     limits = (texts.groupBy("length_range")
-              .agg(F.percentile_approx("ratio", [0.25, 0.75], 10_000).alias("_quarters"))
-              .select("length_range", (low - width).alias("_lowest"), (high + width).alias("_highest")))
-    good = (F.col("ratio").between(F.col("_lowest"), F.col("_highest"))
+              .agg(F.percentile_approx("ratio", [0.25, 0.75], 10_000).alias("quarters"))
+              .select("length_range", (low - width).alias(lowest), (high + width).alias(highest)))
+    good = (F.col("ratio").between(F.col(lowest), F.col(highest))
             & (F.col("bad_chunk_share") <= bands.max_bad_chunks) & ~F.col("base_failed"))
     names = [c for c in measured.columns if c.lower() != "kept"]
     return (measured.join(F.broadcast(limits), "length_range", "left")  # at most 130 ranges

@@ -37,11 +37,17 @@ def unit_hash(*cols: Column, seed: int = 0) -> Column:
     return (F.xxhash64(F.lit(seed), *cols).bitwiseAND(F.lit((1 << 52) - 1))) / float(1 << 52)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names with underscores in front, as many as it takes to differ from every column."""
+    taken, mark = {c.lower() for c in df.columns}, "_"
+    while any((mark + n).lower() in taken for n in names):
+        mark += "_"
+    return [mark + n for n in names]
+
+
 def with_columns_of(df: DataFrame, result: Column, names: list[str]) -> DataFrame:
     """Add the fields of a struct column; a field replaces an input column of the same name."""
     taken = {n.lower() for n in names}
-    holder = "_result"
-    while holder in df.columns:
-        holder += "_"
+    holder, = free_names(df, "result")
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in taken]
     return df.withColumn(holder, result).select(*kept, *[F.col(holder)[n].alias(n) for n in names])

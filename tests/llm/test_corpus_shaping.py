@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagwise.llm.lattice import closest_lattice_point, near_vector_groups
@@ -120,6 +121,26 @@ def test_passages_with_edits_are_found(spark):
     assert all(r.other_id == r.doc_id - 1000 and 45 <= r.start <= 85 for r in found)
 
 
+def test_passage_is_found_beside_a_longer_one(spark):
+    pick, rows, copies = random.Random(3), [], range(1000, 1060)
+    for i in copies:  # two shared passages, one long and one of 90 words of which 14 in a row are changed
+        long, short = prose(i, 500), prose(i + 2000, 90).split()
+        rows.append((i - 1000, " ".join([prose(i + 3000, 80), long, prose(i + 4000, pick.randint(40, 200)), *short])))
+        short[38:52] = prose(i + 5000, 14).split()
+        rows.append((i, " ".join([long, prose(i + 6000, pick.randint(40, 200)), *short, prose(i + 7000, 80)])))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("not first").collect()
+    assert len({r.doc_id for r in found if r.n_words < 200}) >= 0.95 * len(copies)
+
+
+def test_clashing_names_pass_through(spark, docs):
+    names = ["_id", "_cuts", "_copies", "_copy", "id", "key"]
+    rows = docs.select("doc_id", "text", "source", *[F.lit(i).alias(n) for i, n in enumerate(names)])
+    cut = cut_passages(rows, repeated_passages(rows))
+    mixed = repeat_by_mix(rows)
+    for got in (cut, mixed):
+        assert got.columns == rows.columns and {tuple(r)[3:] for r in got.collect()} == {tuple(range(len(names)))}
+
+
 def test_exact_run_is_kept_beside_left_out_words(spark):
     whole = prose(50, 95).split()
     rows = [(1, " ".join([prose(51, 40), *whole, prose(52, 40)])),

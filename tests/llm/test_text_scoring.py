@@ -12,8 +12,9 @@ from tagwise.llm.language import identify_language, train_language_model
 from tagwise.llm.language_model import score_by_model, train_window_model
 from tagwise.llm.licenses import find_licenses
 from tagwise.llm.quality_classifier import score_quality, train_compression_model
-from tagwise.llm.quality_rules import keep_by_compression, measure_texts
+from tagwise.llm.quality_rules import CompressionBands, keep_by_compression, measure_texts
 from tagwise.llm.tables import in_test_fold
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -51,6 +52,14 @@ def test_compression_bands_reject_what_base_rules_pass(spark, docs):
     assert not judged.base_failed and not judged.kept
 
 
+def test_the_end_of_a_text_is_judged(spark):
+    plain = prose(8, 400)[:2048]
+    tail = plain + "a" * 500  # made up for the test: an end that is shorter than half a chunk and repeats itself
+    rows = spark.createDataFrame([(plain,), (tail,)], "text string")
+    got = {r.text: r.bad_chunk_share for r in measure_texts(rows, bands=CompressionBands(chunk=(1.0, 2.1))).collect()}
+    assert got[plain] == 0 and got[tail] > 0.5
+
+
 def test_copies_of_a_text_change_no_other_verdict(spark, sf_mid):
     rows = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text")
     copied = rows.where("length(text) between 500 and 700").orderBy("doc_id").first().text
@@ -101,6 +110,7 @@ def test_language_of_unspaced_and_marked_text(spark):
     model = train_language_model(examples)
     asked = {"OpenAI，人工智能正在改变世界，我们去公园散步。": "zh", "हिन्दी": "hi",
              unicodedata.normalize("NFD", "été âgée élève"): "fr"}
+    asked |= {"❤️": "und", "1️⃣ 2": "und", "\u0301": "und"}  # a mark alone is no letter
     rows = spark.createDataFrame([(text,) for text in asked], "text string")
     assert {r.text: r.lang_pred for r in identify_language(rows, model).collect()} == asked
     assert {"हिन्दी", "人工智能正在改变世界"} <= model.words
