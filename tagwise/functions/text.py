@@ -80,6 +80,13 @@ def bigrams(toks: Column) -> Column:
     return F.transform(tail, lambda x, i: F.concat(F.get(toks, i), F.lit(" "), x))
 
 
+def phrases(words: Column, n: int) -> Column:
+    """Every run of ``n`` words that neither begins nor ends with a stop word, joined by one space, in order."""
+    runs = F.transform(words, lambda _, i: F.slice(words, i + 1, n))
+    whole = F.filter(runs, lambda r: (F.size(r) == n) & (F.size(drop_stop_words(F.array(r[0], F.element_at(r, -1)))) == 2))
+    return F.transform(whole, lambda r: F.array_join(r, " "))
+
+
 def normalized_key(text: Column) -> Column:
     """The text lower-cased with white-space runs collapsed to one space and trimmed."""
     return F.array_join(tokens(text), " ")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.functions.text import (
-    bigrams, content_tokens, raw_tokens, sql_bigrams, sql_content_tokens)
+    bigrams, content_tokens, phrases, raw_tokens, sql_bigrams, sql_content_tokens)
 
 CANDIDATE_TYPE = "array<struct<gram:string,n:int,pos:int,occurrences:int>>"
 
@@ -58,6 +58,11 @@ def candidate_array(toks: Column) -> Column:
         F.concat(_distinct_grams(bigrams(t), 2), _distinct_grams(t, 1)), empty))
 
 
+def phrase_array(words: Column, max_words: int) -> Column:
+    """Candidate structs of the phrases of up to ``max_words`` words, longest first; stop words may stand inside."""
+    return let(words, lambda w: F.concat(*[_distinct_grams(phrases(w, n), n) for n in range(max_words, 0, -1)]))
+
+
 def with_candidates(df: DataFrame, tokens_col: str = "tokens", out: str = "candidates") -> DataFrame:
     """Add the candidate array computed from a content-token column."""
     return df.withColumn(out, candidate_array(F.col(tokens_col)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.functions.text import (
-    bigrams, content_tokens, sql_bigrams, sql_content_tokens)
+    bigrams, content_tokens, phrases, sql_bigrams, sql_content_tokens, tokens)
 
 # Categories in label order: the label of a category is its index.
 CATEGORIES = ("location", "merchant")
@@ -155,6 +155,13 @@ def name_grams(labelled_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return labelled_rows.select("name", "category", *keep, F.inline(grams), "label")
 
 
+def name_phrases(labelled_rows: DataFrame, max_words: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """A training row per name and length from 1 to ``max_words``, with the name's phrases of that length."""
+    words = labelled_rows.withColumn("_words", tokens(F.col("name")))
+    rows = F.array(*[F.struct(F.lit(n).alias("n"), phrases(F.col("_words"), n).alias("terms")) for n in range(1, max_words + 1)])
+    return words.select("name", "category", *keep, F.inline(rows), "label")
+
+
 def distinct_name_grams(grams: DataFrame) -> DataFrame:
     """Gram rows deduplicated on the whole term array within each label."""
     return grams.select("terms", "label").distinct()

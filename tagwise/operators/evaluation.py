@@ -54,10 +54,10 @@ def class_counts(scored: DataFrame, weight: str | None = "w", label: str = "cate
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("actual", "predicted", "correct")]))
 
 
-def _score_counts(scored: DataFrame, score: str, weight: str | None, label: str) -> DataFrame:
+def _score_counts(scored: DataFrame, score: str, weight: str | None, label: str, *by: str) -> DataFrame:
     """Merchants and locations at each distinct score, stored because the curve reads them several times."""
     w = _weight(scored, weight)
-    return stored(scored.groupBy(F.col(score).alias("threshold")).agg(
+    return stored(scored.groupBy(*by, F.col(score).alias("threshold")).agg(
         F.sum(F.when(F.col(label) == MERCHANT, w).otherwise(0.0)).alias("pos"),
         F.sum(F.when(F.col(label) == LOCATION, w).otherwise(0.0)).alias("neg")), "score-counts")
 
@@ -81,9 +81,19 @@ def area_under_roc(scored: DataFrame, score: str = "merchant_probability", weigh
     the lower threshold and its mean height the positives above it plus half
     those at it, so the area is one sum over thresholds.
     """
-    counts = _score_counts(scored, score, weight, label)
-    cum = suffix_sums(counts, "threshold", ["pos", "neg"])
-    agg = cum.agg(F.sum(F.col("neg") * (F.col("pos_at_or_above") - F.col("pos") / 2.0)).alias("a"),
-                  F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    return _areas(scored, score, weight, label)
+
+
+def area_under_roc_by(scored: DataFrame, by: str, score: str = "merchant_probability", weight: str | None = "w",
+                      label: str = "category") -> DataFrame:
+    """``<by>, area_under_roc``: the area within each group, all groups in one pass."""
+    return _areas(scored, score, weight, label, by)
+
+
+def _areas(scored: DataFrame, score: str, weight: str | None, label: str, *by: str) -> DataFrame:
+    counts = _score_counts(scored, score, weight, label, *by)
+    cum = suffix_sums(counts, "threshold", ["pos", "neg"], by=by)
+    agg = cum.groupBy(*by).agg(F.sum(F.col("neg") * (F.col("pos_at_or_above") - F.col("pos") / 2.0)).alias("a"),
+                               F.sum("pos").alias("p"), F.sum("neg").alias("n"))
     # Undefined (null) when the rows hold only one class.
-    return agg.select(F.try_divide(F.col("a"), F.col("p") * F.col("n")).alias("area_under_roc"))
+    return agg.select(*by, F.try_divide(F.col("a"), F.col("p") * F.col("n")).alias("area_under_roc"))

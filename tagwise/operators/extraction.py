@@ -24,8 +24,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.functions.text import content_tokens, drop_stop_words, tokens
-from tagwise.operators.candidates import candidate_array, explode_candidates
+from tagwise.functions.text import content_tokens, drop_stop_words, normalized_key, tokens
+from tagwise.operators.candidates import candidate_array, explode_candidates, phrase_array
 from tagwise.operators.joins import own_exchange
 from tagwise.operators.selection import DEFAULT_THRESHOLD, entity_array
 
@@ -88,6 +88,20 @@ def extract(lines: DataFrame, scorer: Scorer, policy: str = "gram_order",
     return keyed.join(own_exchange(winners), "key", "inner").select(id_col, "category", "name", "probability")
 
 
+def key_phrases(keys: DataFrame, max_words: int) -> DataFrame:
+    """Phrases of up to ``max_words`` words of distinct keys: ``key, gram, n, pos, occurrences``."""
+    found = keys.select("key", phrase_array(F.split(F.col("key"), " ", -1), max_words).alias("_c"))
+    return explode_candidates(found, "_c", "key").where("gram <> ''")
+
+
+def extract_phrases(lines: DataFrame, scorer: Scorer, max_words: int = 4, threshold: float = DEFAULT_THRESHOLD,
+                    id_col: str = "line_id", text_col: str = "query") -> DataFrame:
+    """As :func:`extract`, with candidates of up to ``max_words`` words as they stand in the text."""
+    keyed = lines.where(F.col(text_col).isNotNull()).select(id_col, normalized_key(F.col(text_col)).alias("key"))
+    winners = pick_per_key(scorer(key_phrases(keyed.select("key").distinct(), max_words)), "gram_order", threshold)
+    return keyed.join(own_exchange(winners), "key").select(id_col, "category", "name", "probability")
+
+
 def entity_arrays_per_key(winners: DataFrame) -> DataFrame:
     """``key, entities``: winners as one array per key, location first (at most two elements)."""
     order = F.when(F.col("category") == "location", 0).otherwise(1)

@@ -33,9 +33,13 @@ def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str,
     return big.join(side, on, how)
 
 
-def suffix_sums(df: DataFrame, order_col: str, value_cols: list[str], buckets: int = 1024) -> DataFrame:
+def suffix_sums(df: DataFrame, order_col: str, value_cols: list[str], buckets: int = 1024,
+                by: tuple[str, ...] = ()) -> DataFrame:
     """Add, for each row, the sums of ``value_cols`` over all rows with ``order_col`` >= its own.
 
+    With ``by``, sums run within each group of these columns, all groups in one
+    pass. Rows with a null in them are left out.
+
     Rows are cut into about ``buckets`` ranges of ``order_col`` whose bounds are
     approximate quantiles, so every range holds about the same number of rows
     however the values crowd together. A running sum within each range (one
@@ -52,13 +56,13 @@ def suffix_sums(df: DataFrame, order_col: str, value_cols: list[str], buckets: i
     splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
     with_b = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket",
                         handleInvalid="keep").transform(df.withColumn(order_col, F.col(order_col).cast("double")))
-    totals = with_b.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
-    higher = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(higher), F.lit(0.0)).alias(f"_o_{c}")
+    totals = with_b.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    higher = Window.partitionBy(*by).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(higher), F.lit(0.0)).alias(f"_o_{c}")
                                          for c in value_cols])
-    within = Window.partitionBy("_bucket").orderBy(F.col(order_col).desc()).rangeBetween(
+    within = Window.partitionBy(*by, "_bucket").orderBy(F.col(order_col).desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = with_b.select("*", *[F.sum(c).over(within).alias(f"_r_{c}") for c in value_cols])
-    joined = running.join(F.broadcast(offsets), "_bucket")
+    joined = running.join(offsets if by else F.broadcast(offsets), [*by, "_bucket"])
     return joined.select(*df.columns, *[(F.col(f"_r_{c}") + F.col(f"_o_{c}")).alias(f"{c}_at_or_above")
                                         for c in value_cols])

@@ -35,8 +35,8 @@ class Recipe:
     ``tf`` (hashed counts), ``bag`` (as ``tfidf``, for rows that hold each term once
     and how often it occurs in ``occurrences``) or ``counts`` (exact vocabulary
     counts, size unused).
-    ``rows`` is ``grams`` (a unigram row and a bigram row per name) or
-    ``tokens`` (one row per name).
+    ``rows`` is ``grams`` (a unigram row and a bigram row per name), ``phrases``
+    (a row per name and length up to ``max_words``) or ``tokens`` (one row per name).
     """
     name: str
     rows: str
@@ -44,6 +44,7 @@ class Recipe:
     learner: str
     params: dict = field(default_factory=dict)
     w2v_window: int = 1
+    max_words: int = 2
 
 
 # A vocabulary bound that no corpus reaches: every term is kept.
@@ -101,14 +102,38 @@ def learner(recipe: Recipe, seed: int = SEED, features: str = "features", label:
     raise ValueError(f"unknown learner {recipe.learner}")
 
 
+def category_decoder() -> IndexToString:
+    return IndexToString(inputCol="prediction", outputCol="predicted_category", labels=list(CATEGORIES))
+
+
 def build_pipeline(recipe: Recipe, seed: int = SEED, terms: str = "terms") -> Pipeline:
     """Featurizers, assembler, learner and the category decoder as one pipeline."""
     stages, outputs = featurizer_stages(recipe, terms, seed)
     stages.append(VectorAssembler(inputCols=outputs, outputCol="features"))
     stages.append(learner(recipe, seed))
-    stages.append(IndexToString(inputCol="prediction", outputCol="predicted_category",
-                                labels=list(CATEGORIES)))
-    return Pipeline(stages=stages)
+    return Pipeline(stages=[*stages, category_decoder()])
+
+
+class SharedFitting:
+    """Fits recipes on one training table, and each featurizer that several of them use only once."""
+
+    def __init__(self, train: DataFrame, seed: int = SEED) -> None:
+        self.train, self.seed = train, seed
+        self.fitted: dict[tuple, list] = {}
+
+    def fit(self, recipe: Recipe) -> PipelineModel:
+        """The same model as that of :func:`build_pipeline`."""
+        stages, outputs = featurizer_stages(recipe, seed=self.seed)
+        of_output = {out: [s for s in stages if s.getOutputCol().startswith(out)] for out in outputs}
+        ready: list = []
+        for out, feature in zip(outputs, recipe.features):
+            key = (out, feature, recipe.w2v_window)
+            if key not in self.fitted:
+                self.fitted[key] = Pipeline(stages=of_output[out]).fit(self.train).stages
+            ready += self.fitted[key]
+        ready.append(VectorAssembler(inputCols=outputs, outputCol="features"))
+        ready.append(learner(recipe, self.seed).fit(PipelineModel(stages=ready).transform(self.train)))
+        return PipelineModel(stages=[*ready, category_decoder()])
 
 
 def require_both_classes(rows: DataFrame, label: str = "label") -> None:

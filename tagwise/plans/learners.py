@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagwise.operators import corpus as C
-from tagwise.operators.evaluation import accuracy_by, area_under_roc, class_counts
-from tagwise.operators.models import MAX_FITTING_ROWS, SEED, Recipe, build_pipeline, require_both_classes, score
+from tagwise.operators.evaluation import accuracy_by, area_under_roc_by, class_counts
+from tagwise.operators.models import (
+    MAX_FITTING_ROWS, SEED, Recipe, SharedFitting, build_pipeline, require_both_classes, score)
 from tagwise.operators.sampling import (
     HOLDOUT, STRATIFIED, THREE_WAY, assign_split, bounded_for_fitting, downsample)
 from tagwise.plans.features import background_idf_model, clip_unit, location_and_merchant_lines
@@ -27,8 +28,8 @@ from tagwise.plans.inputs import (
     LOCAL_LISTS, directory_merchants, listed_locations, load, served_corpus, wide_locations, wide_merchants)
 from tagwise.plans.names import wide_corpus
 from tagwise.plans.served import (
-    SERVED, evaluate, fit_recipe, model_tag, row_form, split_corpus, training_rows)
-from tagwise.session import work_path
+    SERVED, evaluate, model_tag, row_form, split_corpus, training_rows)
+from tagwise.session import stored, work_path
 
 REPEATED_SEEDS = (35561, 67683, 24251, 99383)
 
@@ -75,10 +76,12 @@ def compare_recipes(spark: SparkSession, base_dir: str) -> DataFrame:
     split = split_corpus(places, listings).persist(StorageLevel.MEMORY_AND_DISK)
     rows = {form: row_form(split, form) for form in ("grams", "tokens")}
     trains = {form: training_rows(r) for form, r in rows.items()}
+    fitting = {form: SharedFitting(train) for form, train in trains.items()}
     results = []
     try:
         for recipe in RECIPES:
-            model = fit_recipe(recipe, trains[recipe.rows], model_path_for(spark, base_dir, "recipe-" + recipe.name))
+            model = fitting[recipe.rows].fit(recipe)
+            model.write().overwrite().save(model_path_for(spark, base_dir, "recipe-" + recipe.name))
             acc = evaluate(model, rows[recipe.rows]).where(F.col("split") == "test").first()
             results.append((recipe.name, acc["rows"], acc["correct"], acc["accuracy"]))
     finally:
@@ -128,13 +131,9 @@ def _fitted(spark: SparkSession, base_dir: str, recipe: Recipe) -> tuple[Pipelin
 def train_logistic_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy and area under ROC per split of the logistic tagger on 10-bucket TF-IDF."""
     model, rows = _fitted(spark, base_dir, LOGISTIC)
-    scored = score(model, rows, ["split", "category"]).persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
-    for acc in sorted(accuracy_by(scored, "split", weight=None).collect(), reverse=True):
-        auc = area_under_roc(scored.where(F.col("split") == acc["split"]), weight=None).first()["area_under_roc"]
-        out.append((acc["split"], acc["rows"], acc["accuracy"], auc))
-    scored.unpersist()
-    return spark.createDataFrame(out, "split string, rows bigint, accuracy double, area_under_roc double")
+    scored = stored(score(model, rows, ["split", "category"]), "logistic-scores")
+    return accuracy_by(scored, "split", weight=None).join(area_under_roc_by(scored, "split", weight=None), "split").select(
+        "split", "rows", "accuracy", "area_under_roc")
 
 
 TOKEN_BAGS = Recipe("token_bags_boosted", "bags", (("bag", 10),), "gbt", {"rounds": 10})

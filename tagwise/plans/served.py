@@ -33,7 +33,7 @@ from tagwise.operators.models import (
     MAX_FITTING_ROWS, SEED, Recipe, build_pipeline, gram_scorer, require_both_classes, score)
 from tagwise.operators.sampling import HOLDOUT, assign_split, bounded_for_fitting
 from tagwise.plans.inputs import load
-from tagwise.session import checkpoint_dir, work_path
+from tagwise.session import checkpoint_dir, content_tag, work_path
 from tagwise.sources.files import read_name_csv, read_text_lines
 from tagwise.sources.tables import read_table, table_path
 
@@ -47,8 +47,10 @@ def split_corpus(place_lists: DataFrame, deal_listings: DataFrame, seed: int = S
     return assign_split(corpus, HOLDOUT, seed)
 
 
-def row_form(split: DataFrame, form: str) -> DataFrame:
-    """Training rows of a recipe: gram rows (two per name) or token rows (one per name)."""
+def row_form(split: DataFrame, form: str, max_words: int = 2) -> DataFrame:
+    """Training rows of a recipe: gram rows (two per name), phrase rows (one per length) or token rows (one per name)."""
+    if form == "phrases":
+        return C.name_phrases(split, max_words, keep=("split",))
     if form == "grams":
         return C.name_grams(split, keep=("split",))
     return split.select("name", "category", "split", F.lit(0).alias("n"),
@@ -148,26 +150,34 @@ def extract_entities_from_text(spark: SparkSession, text_path: str, model_path:
 
 
 # ---------------------------------------------------------------------------
-# Jobs over a folder of tables. A model trained for a folder is saved under the
-# shared working folder and reused by later jobs of the same process.
+# Jobs over a folder of tables. A model is saved under the shared working folder,
+# named after the tables it was trained on as they are now, and reused by later
+# jobs of the same process until one of these tables changes.
 
-_MODELS: dict[tuple[str, str], str] = {}
+_MODELS: set[str] = set()
 
 
 def model_tag(base_dir: str) -> str:
-    """A short stable tag of an input folder, naming the models trained on it."""
+    """A short stable tag of an input folder, naming what jobs write for it."""
     return hashlib.sha1(base_dir.encode()).hexdigest()[:10]
 
 
+def input_tag(spark: SparkSession, base_dir: str, *tables: str) -> str:
+    """A short tag of some tables of a folder that changes with their content."""
+    return content_tag(spark, *[table_path(base_dir, t) for t in tables])
+
+
+def _model_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    return work_path(spark, "models", f"{name}-{input_tag(spark, base_dir, 'place_lists', 'deal_listings')}")
+
+
 def served_model_path(spark: SparkSession, base_dir: str) -> str:
-    """Path of the served model for a folder, training it on first use."""
-    key = (base_dir, SERVED.name)
-    if key not in _MODELS:
-        path = work_path(spark, "models", f"{SERVED.name}-{model_tag(base_dir)}")
-        train_served_tagger(spark, table_path(base_dir, "place_lists"), table_path(base_dir, "deal_listings"),
-                            path)
-        _MODELS[key] = path
-    return _MODELS[key]
+    """Path of the served model for a folder, training it on first use and when its tables have changed."""
+    path = _model_path(spark, base_dir, SERVED.name)
+    if path not in _MODELS:
+        train_served_tagger(spark, table_path(base_dir, "place_lists"), table_path(base_dir, "deal_listings"), path)
+        _MODELS.add(path)
+    return path
 
 
 def served_model(spark: SparkSession, base_dir: str) -> PipelineModel:
@@ -176,11 +186,11 @@ def served_model(spark: SparkSession, base_dir: str) -> PipelineModel:
 
 def train_served_tagger_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train the served tagger on a folder's tables, save it, and report accuracy per split."""
-    path = work_path(spark, "models", f"{SERVED.name}-{model_tag(base_dir)}")
+    path = _model_path(spark, base_dir, SERVED.name)
     result = train_served_tagger(spark, table_path(base_dir, "place_lists"),
                                  table_path(base_dir, "deal_listings"), path,
                                  work_path(spark, "tables", f"served-accuracy-{model_tag(base_dir)}"))
-    _MODELS[(base_dir, SERVED.name)] = path
+    _MODELS.add(path)
     return result
 
 
@@ -260,19 +270,18 @@ def random_forest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return _held_out_scores(spark, base_dir, served_model(spark, base_dir))
 
 
-def _fit_on_served_split(spark: SparkSession, base_dir: str, recipe: Recipe) -> str:
-    key = (base_dir, recipe.name)
-    if key not in _MODELS:
+def fit_on_served_split(spark: SparkSession, base_dir: str, recipe: Recipe) -> str:
+    """Path of a recipe's model for a folder, fitted on the names the served tagger trains on."""
+    path = _model_path(spark, base_dir, recipe.name)
+    if path not in _MODELS:
         places, listings = load(spark, base_dir, "place_lists"), load(spark, base_dir, "deal_listings")
-        rows = row_form(split_corpus(places, listings), recipe.rows)
-        train = training_rows(rows)
-        path = work_path(spark, "models", f"{recipe.name}-{model_tag(base_dir)}")
+        train = training_rows(row_form(split_corpus(places, listings), recipe.rows, recipe.max_words))
         try:
             fit_recipe(recipe, train, path)
         finally:
             train.unpersist()
-        _MODELS[key] = path
-    return _MODELS[key]
+        _MODELS.add(path)
+    return path
 
 
 BOOSTED_20 = Recipe("boosted_20", "grams", SERVED.features, "gbt", {"rounds": 20})
@@ -282,19 +291,19 @@ W2V_BOOSTED = Recipe("w2v_boosted", "grams", (("w2v", 10),), "gbt", {"rounds": 2
 
 def boosted_tree_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out gram rows scored by boosted trees (20 rounds) on the served features."""
-    return _held_out_scores(spark, base_dir, PipelineModel.load(_fit_on_served_split(spark, base_dir, BOOSTED_20)))
+    return _held_out_scores(spark, base_dir, PipelineModel.load(fit_on_served_split(spark, base_dir, BOOSTED_20)))
 
 
 def score_query_grams_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     """Search grams scored by a saved boosted-tree tagger on 20-bucket TF-IDF of token rows."""
     return score_line_grams(spark, base_dir,
-                            PipelineModel.load(_fit_on_served_split(spark, base_dir, TFIDF_BOOSTED_20)))
+                            PipelineModel.load(fit_on_served_split(spark, base_dir, TFIDF_BOOSTED_20)))
 
 
 def score_query_grams_w2v(spark: SparkSession, base_dir: str) -> DataFrame:
     """Search grams scored by a saved boosted-tree tagger on mean word vectors alone."""
     return score_line_grams(spark, base_dir,
-                            PipelineModel.load(_fit_on_served_split(spark, base_dir, W2V_BOOSTED)))
+                            PipelineModel.load(fit_on_served_split(spark, base_dir, W2V_BOOSTED)))
 
 
 TERM_COUNTS = Recipe("term_counts_boosted", "grams", (("w2v", 10), ("tf", 20)), "gbt", {"rounds": 10}, w2v_window=5)
@@ -302,6 +311,6 @@ TERM_COUNTS = Recipe("term_counts_boosted", "grams", (("w2v", 10), ("tf", 20)),
 
 def train_term_count_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train and save boosted trees on word vectors and unweighted term counts; accuracy per split."""
-    model = PipelineModel.load(_fit_on_served_split(spark, base_dir, TERM_COUNTS))
+    model = PipelineModel.load(fit_on_served_split(spark, base_dir, TERM_COUNTS))
     places, listings = load(spark, base_dir, "place_lists"), load(spark, base_dir, "deal_listings")
     return evaluate(model, row_form(split_corpus(places, listings), TERM_COUNTS.rows))

@@ -9,6 +9,7 @@ visible to other executors.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -87,3 +88,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """True when the path is one file rather than a folder."""
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def content_tag(spark: SparkSession, *paths: str) -> str:
+    """A short tag of files or folders that changes when they are written anew."""
+    state = []
+    for path in paths:
+        hpath, fs = _hadoop_path(spark, path)
+        summary = fs.getContentSummary(hpath)
+        state.append((path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()))
+    return hashlib.sha1(repr(state).encode()).hexdigest()[:10]
