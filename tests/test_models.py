@@ -114,3 +114,19 @@ def test_stratified_programs_report_every_program(spark, small):
     assert [r["program"] for r in rows] == [p.recipe.name for p in PROGRAMS]
     assert all(r["test_rows"] > 0 and 0 <= r["correct"] <= r["test_rows"] for r in rows)
     assert all(0.0 <= r["accuracy"] <= 1.0 for r in rows)
+
+
+def test_margins_agree_with_the_accuracy_of_each_program(spark, small):
+    from tagwise.plans.programs import compare_stratified_programs, program_margins
+
+    accuracies = {r["program"]: r["accuracy"] for r in compare_stratified_programs(spark, small).collect()}
+    margins = {}
+    for r in program_margins(spark, small).collect():
+        margins.setdefault(r["program"], {})[r["category"]] = r
+    assert margins.keys() == accuracies.keys()
+    for program, sides in margins.items():
+        assert set(sides) == {"location", "merchant"}
+        actual, predicted, correct = (sum(r[c] for r in sides.values()) for c in ("actual", "predicted", "correct"))
+        assert actual == predicted and all(r["correct"] <= min(r["actual"], r["predicted"]) for r in sides.values())
+        assert {r["accuracy"] for r in sides.values()} == {correct / actual}
+        assert accuracies[program] == pytest.approx(correct / actual)

@@ -8,6 +8,7 @@ from tagwise.operators import candidates as K
 from tagwise.operators import corpus as C
 from tagwise.operators import selection as S
 from tagwise.plans import bayes as B
+from tagwise.plans import known_names as W
 from tagwise.plans import names as N
 from tagwise.plans import search as Q
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -41,6 +42,8 @@ CASES = [
     ("entities_json", Q.entities_json, Q.ENTITIES_JSON_SQL),
     ("entity_slots", Q.entity_slots, Q.ENTITY_SLOTS_SQL),
     ("entity_sentences", Q.entity_sentences, Q.ENTITY_SENTENCES_SQL),
+    ("find_known_names", W.find_known_names, W.FIND_KNOWN_NAMES_SQL),
+    ("deals_for_searches", W.deals_for_searches, W.DEALS_FOR_SEARCHES_SQL),
 ]
 
 
