@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagwise.llm.language import identify_language, train_language_model
 from tagwise.llm.language_model import score_by_model, train_window_model
-from tagwise.llm.licenses import find_licenses
+from tagwise.llm.licenses import TEMPLATES, find_licenses
 from tagwise.llm.quality_classifier import score_quality, train_compression_model
 from tagwise.llm.quality_rules import CompressionBands, keep_by_compression, measure_texts
 from tagwise.llm.tables import in_test_fold
@@ -142,3 +142,21 @@ def test_licences_with_edits_and_odd_texts(spark, docs, no_docs):
     assert (found[1].start, found[1].end, found[1].coverage) == (5, 35, 1.0)
     assert 0.8 <= found[2].coverage < 1 and found[2].start == 100
     assert find_licenses(docs).count() == find_licenses(no_docs).count() == 0
+
+
+def test_versions_and_variants_of_licences_are_told_apart(spark):
+    around = "Some words before it. {} And some after it, with version 7 of nothing."
+    asked = {around.format(text.replace("_", "")): name for name, text in TEMPLATES}
+    gnu = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    asked |= {gnu.format("General Public License", "2"): "GPL-2.0-or-later",
+              gnu.format("Lesser General Public License", "2.1"): "LGPL-2.1-or-later",
+              gnu.format("General Public License", "9"): None,  # no such version
+              "Released under the XYZ License.": None, "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+              "Creative Commons Attribution-NonCommercial 4.0 International License": None,  # too little of the notice
+              "this work is licensed under a creative commons attribution-noncommercial 4.0 license": "CC-BY-NC-4.0"}
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(asked)], "doc_id long, text string")
+    found = {}
+    for r in find_licenses(rows).collect():
+        found.setdefault(r.doc_id, []).append(r.license)
+    assert {text: found.get(i) for i, text in enumerate(asked)} == {t: name and [name] for t, name in asked.items()}
