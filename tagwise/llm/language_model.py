@@ -130,13 +130,13 @@ def _train(texts: Iterator[pa.Array], model: WindowModel, rate: float) -> np.nda
 
 
 def train_window_model(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", frequent: int = 96,
-                       tiers: int = 32, hidden: int = 24, training_share: float = 0.1, rounds: int = 2,
+                       tiers: int = 32, hidden: int = 24, training_share: float = 0.5, rounds: int = 2,
                        rate: float = 0.05, seed: int = 23) -> WindowModel:
     """Fit the model on a corpus.
 
     Counts come from every document; each round trains on another
-    ``training_share`` of them, chosen by a hash of the id, so the training data
-    grow with the corpus. A corpus without words gives even probabilities.
+    ``training_share`` of them, chosen by a hash of the id. Two halves, as by
+    default, are the whole corpus once. A corpus without words gives even probabilities.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     counts = np.zeros(BUCKETS)
@@ -189,7 +189,7 @@ def _log_probabilities(texts: pa.Array, model: WindowModel) -> pa.Array:
 
 
 def score_by_model(docs: DataFrame, model: WindowModel, text_col: str = "text") -> DataFrame:
-    """Add ``n_words``, ``log_prob`` (sum over the text) and ``score`` (mean of a word) to every row.
+    """Add ``score`` (mean of a word), ``log_prob`` (sum over the text) and ``n_words`` to every row.
 
     A null or empty text has 0 words, sum 0 and a null score; equal texts score
     alike. The columns replace input columns of the same name.
@@ -200,7 +200,7 @@ def score_by_model(docs: DataFrame, model: WindowModel, text_col: str = "text")
     def score(texts: pa.Array) -> pa.Array:
         return _log_probabilities(texts, shared.value)
 
-    return with_columns_of(docs, score(F.col(f"`{text_col}`").cast("string")), ["n_words", "log_prob", "score"])
+    return with_columns_of(docs, score(F.col(f"`{text_col}`").cast("string")), ["score", "log_prob", "n_words"])
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
