@@ -108,9 +108,9 @@ def location_and_merchant_lines(spark: SparkSession, base_dir: str) -> DataFrame
     return C.with_tokens(lines)
 
 
-def background_idf_model(lines: DataFrame, size: int = 100):
+def background_idf_model(lines: DataFrame, size: int = 100, terms: str = "tokens"):
     """HashingTF and an IDF fitted on location lines only."""
-    htf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=size)
+    htf = HashingTF(inputCol=terms, outputCol="tf", numFeatures=size)
     idf = IDF(inputCol="tf", outputCol="tfidf").fit(htf.transform(lines.where(F.col("category") == C.LOCATION)))
     return htf, idf
 

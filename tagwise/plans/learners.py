@@ -249,14 +249,18 @@ def train_boosted_tagger(spark: SparkSession, base_dir: str) -> DataFrame:
     return accuracy_by(score(model, rows, ["split", "category"]), "split", weight=None)
 
 
+def fit_line_tree(lines: DataFrame, terms: str = "tokens") -> list:
+    """Fitted stages of a tree on 100-bucket TF-IDF of labelled lines, frequencies from location lines only."""
+    htf, idf = background_idf_model(lines, terms=terms)
+    tree = DecisionTreeClassifier(featuresCol="tfidf", labelCol="label", seed=1).fit(idf.transform(htf.transform(lines)))
+    return [htf, idf, tree]
+
+
 def train_location_idf_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training accuracy per category of a tree on 100-bucket TF-IDF fitted on location lines."""
     lines = location_and_merchant_lines(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        htf, idf = background_idf_model(lines)
-        tree = DecisionTreeClassifier(featuresCol="tfidf", labelCol="label", seed=1).fit(
-            idf.transform(htf.transform(lines)))
-        model = PipelineModel(stages=[htf, idf, tree])
+        model = PipelineModel(stages=fit_line_tree(lines))
         model.write().overwrite().save(model_path_for(spark, base_dir, "location-idf-tree"))
         scored = model.transform(lines).select("category", C.category_of(F.col("prediction")).alias("prediction"))
         acc = accuracy_by(scored, "category", weight=None).collect()

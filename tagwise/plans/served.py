@@ -135,7 +135,8 @@ def extract_entities_to(spark: SparkSession, search_lines_path: str, model_path:
     return spark.read.parquet(output_path)
 
 
-def extract_entities_from_text(spark: SparkSession, text_path: str, model_path: str, output_path: str) -> DataFrame:
+def extract_entities_from_text(spark: SparkSession, text_path: str, model_path: str, output_path: str,
+                               policy: str = "gram_order", min_tokens: int = 1) -> DataFrame:
     """Entities of a text file of queries, one per line, written as a table and returned.
 
     ``line, occurrences, category, name, probability``: equal lines are tagged
@@ -143,7 +144,7 @@ def extract_entities_from_text(spark: SparkSession, text_path: str, model_path:
     """
     lines = read_text_lines(spark, text_path).groupBy("value").agg(F.count("*").alias("occurrences"))
     keyed = lines.select(F.struct("value", "occurrences").alias("line"), F.col("value").alias("query"))
-    found = extract(keyed, gram_scorer(PipelineModel.load(model_path)), id_col="line")
+    found = extract(keyed, gram_scorer(PipelineModel.load(model_path)), policy=policy, id_col="line", min_tokens=min_tokens)
     found.select(F.col("line.value").alias("line"), "line.occurrences", "category", "name", "probability").write.mode(
         "overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
