@@ -110,8 +110,8 @@ def train_compression_model(examples: DataFrame, labels: DataFrame, *, id_col: s
         min(1.0, texts_per_label / max(1, count.get(0, 0))))
     order = unit_hash(F.col("id"), seed=seed)
     chosen = known.where(order < share).select("id", "label", order.alias("place")).orderBy("label", "place")
-    halves = labels.sparkSession.createDataFrame([(*r, i % 2) for i, r in enumerate(chosen.collect())],
-                                                 chosen.schema.add("half", "integer"))
+    listed = chosen.toArrow()  # Python rows would need Python workers of a second kind, which stay in memory
+    halves = labels.sparkSession.createDataFrame(listed.append_column("half", pa.array(np.arange(len(listed)) % 2)))
     text = F.col(f"`{text_col}`").cast("string")
     sample = saved(examples.select(F.col(f"`{id_col}`").alias("id"), text.alias("text")).join(F.broadcast(halves), "id")
                    .where("length(text) > 0"), "labelled-texts")
