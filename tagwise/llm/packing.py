@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from tagwise.llm.tables import read_table, saved
 from tagwise.llm.words import TextSlice, WORD_BYTE, mix64, text_slices
 
-_MAX_REMEMBERED = 200_000
+_MAX_REMEMBERED = 400_000
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _MARK = np.zeros(256, dtype=bool)
@@ -85,8 +85,10 @@ class AtomEncoder:
         edges = np.flatnonzero(cut)
         inside = is_word[edges[:-1]]
         begin, end = edges[:-1][inside], edges[1:][inside]
-        hashes, first, inverse = np.unique(part.span_hashes(begin, end, lower=True), return_index=True,
-                                           return_inverse=True)
+        coded = pa.array(part.span_hashes(begin, end, lower=True)).dictionary_encode()  # no sort, unlike np.unique
+        inverse, hashes = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        first = np.zeros(len(hashes), dtype=np.int64)
+        first[inverse[::-1]] = np.arange(len(inverse))[::-1]
         places = self._remember(hashes, np.stack([begin[first], end[first]]), data.tobytes())[inverse]
         bounds = np.array(self.bounds)
         length = bounds[places + 1] - bounds[places]
