@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagwise.operators.models import side_by_side
+from tagwise.plans import programs
 from tagwise.plans.served import training_rows
 
 
@@ -40,3 +41,17 @@ def test_a_small_training_table_has_one_partition_and_all_rows(spark):
         train.unpersist()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.mark.parametrize("job, judge", [("compare_stratified_programs", "accuracy"), ("program_margins", "class_counts")])
+def test_programs_are_judged_at_the_same_time(spark, sf_small, monkeypatch, job, judge):
+    met, plain = Barrier(2, timeout=120), getattr(programs, judge)
+
+    def judged(scored):
+        met.wait()  # returns only when two programs are being judged
+        return plain(scored)
+
+    monkeypatch.setattr(programs, judge, judged)
+    monkeypatch.setattr(programs, "PROGRAMS", [p for p in programs.PROGRAMS if p.recipe.learner in ("lr", "nb")])
+    names = [r["program"] for r in getattr(programs, job)(spark, sf_small).collect()]
+    assert list(dict.fromkeys(names)) == ["wide_bayes_tfidf10", "logistic_tfidf10_w2v4"]
