@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from threading import Barrier
 
 import pytest
+from pyspark.ml.feature import IDF
 from pyspark.sql import functions as F
 
 from tagwise.operators.models import side_by_side
@@ -55,3 +57,15 @@ def test_programs_are_judged_at_the_same_time(spark, sf_small, monkeypatch, job,
     monkeypatch.setattr(programs, "PROGRAMS", [p for p in programs.PROGRAMS if p.recipe.learner in ("lr", "nb")])
     names = [r["program"] for r in getattr(programs, job)(spark, sf_small).collect()]
     assert list(dict.fromkeys(names)) == ["wide_bayes_tfidf10", "logistic_tfidf10_w2v4"]
+
+
+def test_programs_with_one_corpus_prepare_it_once(spark, sf_small, monkeypatch):
+    one = next(p for p in programs.PROGRAMS if p.recipe.name == "wide_bayes_tfidf10")
+    pair = [replace(one, recipe=replace(one.recipe, name=name)) for name in ("first of two", "second of two")]
+    monkeypatch.setattr(programs, "PROGRAMS", pair)
+    made, rows_of, fit = [], programs.program_rows, IDF._fit
+    monkeypatch.setattr(programs, "program_rows", lambda *a: made.append("rows") or rows_of(*a))
+    monkeypatch.setattr(IDF, "_fit", lambda self, data: made.append("idf") or fit(self, data))
+    first, second = (r[3:] for r in programs.compare_stratified_programs(spark, sf_small).collect())
+    assert first == second
+    assert sorted(made) == ["idf", "rows"]
