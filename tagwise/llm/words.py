@@ -8,6 +8,8 @@ A text longer than a slice is scanned alone and whole.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -85,6 +87,16 @@ class Words:
         return np.repeat(np.arange(len(self.row_ptr) - 1), np.diff(self.row_ptr))
 
 
+_libc = ctypes.CDLL(None) if sys.platform == "linux" else None
+
+
+def give_back_memory() -> None:
+    """Hand freed memory to the system: a Python worker lives on after its task, next to the JVM of its executor."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_libc, "malloc_trim"):  # glibc only
+        _libc.malloc_trim(0)
+
+
 def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a string column into slices of whole rows of about ``limit`` bytes; a null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
@@ -100,7 +112,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         yield TextSlice(row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row])
         row = last
-    pa.default_memory_pool().release_unused()  # the worker process lives on
+    give_back_memory()
 
 
 def find_words(part: TextSlice) -> Words:
