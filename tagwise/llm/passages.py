@@ -388,6 +388,8 @@ def cut_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", t
             kept.append(left if left.strip() else None)
         return pa.array(kept, pa.string())
 
+    # else Spark cuts every text twice, for the filter and for the result, in two Python workers at a time
+    without = without.asNondeterministic()
     key, spans = free_names(docs, "id", "cuts")
     cuts = (passages.where("not first").groupBy(F.col("doc_id").alias(key))
             .agg(F.collect_list(F.struct("start", "n_words")).alias(spans)))

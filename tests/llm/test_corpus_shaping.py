@@ -103,6 +103,14 @@ def test_passages_are_found_and_cut(spark, docs, texts, no_docs):
     assert repeated_passages(no_docs).count() == 0
 
 
+def test_texts_are_cut_once(spark, docs, texts):
+    passages = spark.createDataFrame([(14, 10, 60, 1, False)], "doc_id long, start long, n_words long, other_id long, first boolean")
+    cut = cut_passages(docs, passages)
+    assert cut._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    words = texts[14].split()
+    assert {r.doc_id: r.text for r in cut.collect()}[14].split() == words[:10] + words[70:]
+
+
 def test_passages_with_edits_are_found(spark):
     pick = random.Random(8)
     rows, edited = [], range(1000, 1300)
