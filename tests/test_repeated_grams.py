@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagwise.operators import extraction, models
+from tagwise.plans import served
 
 LINES = [(i, text) for i, text in enumerate(["kel spa in saket", "kel spa", "Kel  Spa", "saket kel kel", "rare name", "in", None] * 5)]
 
@@ -37,6 +38,13 @@ def test_lookups_change_no_score(spark, scored, max_known):
     assert sum(map(len, scored)) < len(every) or max_known == 0
 
 
+def test_search_jobs_score_a_repeated_gram_once(spark, scored, tmp_path):
+    spark.createDataFrame(LINES, "line_id long, query string").write.parquet(str(tmp_path / "search_lines.parquet"))
+    rows = served.score_line_grams(spark, str(tmp_path), None).collect()
+    assert len({(r["line_id"], r["gram"]) for r in rows}) == len(rows) > 30
+    assert [sorted(a) for a in scored] == [sorted({r["gram"] for r in rows})]
+
+
 def test_winners_are_found_without_gathering_candidates(spark, scored):
     lines = spark.createDataFrame(LINES, "line_id long, query string")
     for found in (extraction.extract(lines, models.gram_scorer(None)), extraction.extract_phrases(lines, models.gram_scorer(None))):
